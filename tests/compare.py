@@ -40,12 +40,7 @@ def spark_rows(df) -> tuple[list[str], Counter]:
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], Counter]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    con = _connect(tables_dir)
     table = con.sql(sql).to_arrow_table()
     cols = table.column_names
     rows = Counter(tuple(_norm(r[c]) for c in cols) for r in table.to_pylist())
@@ -53,14 +48,33 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], Counter]:
 
 
 def diff(df, sql: str, tables_dir: str, limit: int = 5) -> str | None:
-    """None when the Spark result equals the statement's rows (as multisets)."""
-    s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duckdb_rows(sql, tables_dir)
-    if s_cols != d_cols:
-        return f"columns differ: spark={s_cols} duckdb={d_cols}"
-    if s_rows == d_rows:
+    """None when the Spark result equals the statement's rows as multisets.
+
+    The Spark result is handed to DuckDB as Arrow and compared there with
+    EXCEPT ALL in both directions.
+    """
+    con = _connect(tables_dir)
+    con.register("spark_result", df.toArrow())
+    expected = con.sql(sql)
+    s_cols = con.sql("SELECT * FROM spark_result").columns
+    if s_cols != expected.columns:
+        return f"columns differ: spark={s_cols} duckdb={expected.columns}"
+    con.execute(f"CREATE TEMP TABLE expected AS {sql}")
+    only_s = con.sql("SELECT * FROM spark_result EXCEPT ALL SELECT * FROM expected").limit(limit).fetchall()
+    only_d = con.sql("SELECT * FROM expected EXCEPT ALL SELECT * FROM spark_result").limit(limit).fetchall()
+    if not only_s and not only_d:
         return None
-    only_s = list((s_rows - d_rows).items())[:limit]
-    only_d = list((d_rows - s_rows).items())[:limit]
-    return (f"spark rows={sum(s_rows.values())} duckdb rows={sum(d_rows.values())}\n"
+    n_s = con.sql("SELECT count(*) FROM spark_result").fetchone()[0]
+    n_d = con.sql("SELECT count(*) FROM expected").fetchone()[0]
+    return (f"spark rows={n_s} duckdb rows={n_d}\n"
             f"only in spark: {only_s}\nonly in duckdb: {only_d}")
+
+
+def _connect(tables_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
