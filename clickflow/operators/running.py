@@ -11,6 +11,11 @@ event-time slices:
    row per key and slice);
 3. the prefix joined back on (key, slice) and combined with the in-slice value.
 
+The in-slice result feeds both the slice totals and the final join, so it is
+checkpointed once into the session's checkpoint folder: the input (often a
+parsed and de-duplicated log) is computed a single time, and the checkpoint
+keeps its partitioning on (key, slice), so neither branch shuffles it again.
+
 Each sort handles at most one slice of one key or the slice totals of one
 key, so the work per task is bounded by the slice width and the time span,
 not by the size of the key. Record order must begin with the event time the
@@ -23,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 DEFAULT_SLICE_SECONDS = 10
 
 
@@ -79,6 +86,8 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[Column | str]
         *[_agg(m.kind, m.expr).over(in_slice).alias(f"_in_{m.name}") for m in measures],
         *[_agg(m.kind, m.expr).over(whole_slice).alias(f"_tot_{m.name}") for m in measures],
     )
+    checkpoint_root(df.sparkSession)
+    windowed = windowed.checkpoint(eager=True)
     # Same partitioning as the window above, so this aggregate adds no shuffle.
     totals = windowed.groupBy(*slice_keys).agg(
         *[F.max(f"_tot_{m.name}").alias(f"_tot_{m.name}") for m in measures])

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import captcha, catalogue, decode, logs, products, sequences, windows
 from ..session import run_folder
 from ..sources.topics import (CONSUMER_COMMITS, LOG_RECORDS, LOGIN_FAILURE_BATCHES,
-                              PRODUCT_RECORDS, read_table)
+                              PRODUCT_RECORDS, read_table, spread_small_scan)
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LOG_RECORDS)
+    return spread_small_scan(read_table(spark, tables_dir, LOG_RECORDS))
 
 
 def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
