@@ -85,23 +85,26 @@ def snapshot_ticks(records: DataFrame, interval_seconds: int) -> tuple[Column, C
     return first, last
 
 
-def product_count_snapshots(records: DataFrame, views: DataFrame,
-                            interval_seconds: int = 5) -> DataFrame:
-    """At every tick, the cumulative view count of every product viewed before it.
+def view_buckets(views: DataFrame, interval_seconds: int) -> DataFrame:
+    """Views per (product, first tick after the view), as epoch microseconds."""
+    step = interval_seconds * 1_000_000
+    return (views.where(F.col("product_id").isNotNull())
+            .select("product_id",
+                    ((F.floor(F.unix_micros("ts") / step) + 1) * step).cast("bigint").alias("bucket"))
+            .groupBy("product_id", "bucket").agg(F.count("*").alias("n")))
 
-    Views are counted per (product, first tick after the view); a running sum
-    over those buckets gives the count from each bucket on, and the ticks up to
-    the next bucket (or the last tick) are generated from each bucket row, so
-    the work is spread over products and buckets rather than over ticks alone.
-    Every record, of any kind, extends the range of ticks.
+
+def snapshots_between(buckets: DataFrame, first_tick: Column, last_tick: Column,
+                      interval_seconds: int) -> DataFrame:
+    """Cumulative counts per product at every tick in [first_tick, last_tick].
+
+    ``buckets`` holds (product_id, bucket, n): n views that count from tick
+    ``bucket`` on. A running sum over each product's buckets gives its count
+    from each bucket on, and the ticks up to the next bucket (or the last
+    tick) are generated from that bucket's row, so the work is spread over
+    products and buckets rather than over ticks alone.
     """
     step = interval_seconds * 1_000_000
-    first_tick, last_tick = snapshot_ticks(records, interval_seconds)
-    buckets = (views.where(F.col("product_id").isNotNull())
-               .select("product_id",
-                       ((F.floor(F.unix_micros("ts") / step) + 1) * step).cast("bigint")
-                       .alias("bucket"))
-               .groupBy("product_id", "bucket").agg(F.count("*").alias("n")))
     per_product = Window.partitionBy("product_id").orderBy("bucket")
     spans = buckets.select(
         "product_id", "bucket",
@@ -111,10 +114,21 @@ def product_count_snapshots(records: DataFrame, views: DataFrame,
     start = F.greatest(F.col("bucket"), first_tick)
     ticks = spans.where(start <= upto).select(
         F.explode(F.sequence(start, upto, F.lit(step).cast("bigint"))).alias("tick_us"),
-        "product_id", "view_count")
+        "product_id", F.col("view_count").cast("bigint").alias("view_count"))
     return ticks.select(F.timestamp_micros("tick_us").alias("tick"), "product_id", "view_count")
 
 
+def product_count_snapshots(records: DataFrame, views: DataFrame,
+                            interval_seconds: int = 5) -> DataFrame:
+    """At every tick, the cumulative view count of every product viewed before it.
+
+    Every record, of any kind, extends the range of ticks.
+    """
+    first_tick, last_tick = snapshot_ticks(records, interval_seconds)
+    return snapshots_between(view_buckets(views, interval_seconds), first_tick, last_tick,
+                             interval_seconds)
+
+
 def counter_topic_records(snapshots: DataFrame, topic: str = COUNTER_TOPIC) -> DataFrame:
     """Snapshots as counter-topic records: 8-byte id key, 8-byte count value, tick time."""
     return snapshots.select(long_to_bytes(F.col("product_id")).alias("key"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_folder
 from ..sources.topics import LOG_RECORDS, PRODUCT_RECORDS, read_topic_stream
-from ..streaming import alerts, jobs
+from ..streaming import alerts, jobs, snapshots
 from ..streaming.tables import BATCH_COLUMN, read_appended, read_batches, read_latest
 
 
@@ -140,3 +140,9 @@ def stream_captcha_alerts_lookup(spark: SparkSession, tables_dir: str) -> DataFr
                                     "alerts", "checkpoint")
     alerts.captcha_alerts_lookup(spark, _log_stream(spark, tables_dir), topic, counts, a, cp)
     return read_appended(spark, a, alerts.ALERT_SCHEMA)
+
+
+def stream_product_count_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, state, cp = _folders(spark, "count-snapshots", "snapshots", "state", "checkpoint")
+    snapshots.product_count_snapshots(spark, _log_stream(spark, tables_dir), table, state, cp)
+    return read_appended(spark, table, snapshots.SNAPSHOT_SCHEMA)
