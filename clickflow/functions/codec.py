@@ -32,6 +32,17 @@ def utf8_text(col: Column | str) -> Column:
 
 def time_of_day(ts: Column | str) -> Column:
     """UTC time of day as HH:mm:ss, plus .fraction of milliseconds without
-    trailing zeros when they are not all zero (10.5 s gives 00:00:10.5)."""
+    trailing zeros when they are not all zero (10.5 s gives 00:00:10.5).
+
+    Computed from epoch microseconds, so it does not depend on the session
+    time zone.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.regexp_replace(F.date_format(c, "HH:mm:ss.SSS"), r"\.?0{1,3}$", "")
+    millis = F.floor(F.unix_micros(c) / 1000)
+    seconds = F.pmod(F.floor(millis / 1000), F.lit(86_400))
+    fraction = F.pmod(millis, F.lit(1000))
+    clock = F.format_string("%02d:%02d:%02d", (seconds / 3600).cast("int"),
+                            F.pmod(F.floor(seconds / 60), F.lit(60)).cast("int"),
+                            F.pmod(seconds, F.lit(60)).cast("int"))
+    digits = F.regexp_replace(F.lpad(fraction.cast("string"), 3, "0"), "0+$", "")
+    return F.when(fraction == 0, clock).otherwise(F.concat(clock, F.lit("."), digits))

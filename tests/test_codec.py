@@ -41,3 +41,15 @@ def test_utf8_text_replaces_invalid_bytes(spark):
     df = spark.createDataFrame([(b"\xff\xfeab",), (b"caf\xc3\xa9",), (None,)], "b binary")
     got = [r.s for r in df.select(utf8_text(F.col("b")).alias("s")).collect()]
     assert got == ["��ab", "café", None]
+
+
+def test_time_of_day_ignores_the_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(1970, 1, 1, 0, 0, 10, 50000),)], "t timestamp")
+    before = df.select(time_of_day(F.col("t")).alias("s")).first().s
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = df.select(time_of_day(F.col("t")).alias("s")).first().s
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after == "00:00:10.05"
