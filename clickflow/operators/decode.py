@@ -137,14 +137,16 @@ def field_filter(records: DataFrame, field: str, predicate) -> DataFrame:
     Records rejected for a missing logger or a bad id still qualify; only the
     payload must be an object.
     """
-    text = records.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"),
-        F.try_parse_json(F.col("value").cast("string")).alias("_v"),
-        F.col("value").cast("string").alias("_text"),
+    text = F.col("value").cast("string")
+    # Parsed once inside a generator, so the filters and projection below read
+    # the parsed value instead of parsing the text again.
+    objects = records.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"), text.alias("_text"),
+        F.inline(F.array(F.struct(F.try_parse_json(text).alias("_v"))))
     ).where(F.is_valid_utf8(F.col("_text")) & F.col("_text").rlike(r"\}\s*$")
             & F.schema_of_variant(F.col("_v")).startswith("OBJECT"))
     value = F.try_variant_get(F.col("_v"), f"$['{field}']", "string")
-    matched = text.where(value.isNotNull() & predicate(value)).select(
+    matched = objects.where(value.isNotNull() & predicate(value)).select(
         "topic", "partition", "offset", "ts",
         F.try_variant_get(F.col("_v"), "$.logger_name", "string").alias("logger_name"),
         F.try_variant_get(F.col("_v"), "$.message", "string").alias("message"),

@@ -74,15 +74,15 @@ def named_product_count_updates(changelog: DataFrame, catalogue_records: DataFra
                     product_label(name, F.col("view_count")).alias("label")))
 
 
-def snapshot_ticks(records: DataFrame, interval_seconds: int) -> tuple[Column, Column]:
+def snapshot_ticks(records: DataFrame, interval_seconds: int) -> tuple[int | None, int | None]:
     """First and last tick (epoch microseconds) over all records: multiples T of
-    the interval with min(ts) < T <= max(ts). Returned as scalar subqueries."""
+    the interval with min(ts) < T <= max(ts). One aggregate returning two numbers."""
     step = interval_seconds * 1_000_000
-    bounds = records.select(F.unix_micros(F.min("timestamp")).alias("lo"),
-                            F.unix_micros(F.max("timestamp")).alias("hi"))
-    first = bounds.select(((F.floor(F.col("lo") / step) + 1) * step).cast("bigint")).scalar()
-    last = bounds.select((F.floor(F.col("hi") / step) * step).cast("bigint")).scalar()
-    return first, last
+    lo, hi = records.select(F.unix_micros(F.min("timestamp")),
+                            F.unix_micros(F.max("timestamp"))).first()
+    if lo is None:
+        return None, None
+    return (lo // step + 1) * step, (hi // step) * step
 
 
 def view_buckets(views: DataFrame, interval_seconds: int) -> DataFrame:
@@ -125,7 +125,8 @@ def product_count_snapshots(records: DataFrame, views: DataFrame,
     Every record, of any kind, extends the range of ticks.
     """
     first_tick, last_tick = snapshot_ticks(records, interval_seconds)
-    return snapshots_between(view_buckets(views, interval_seconds), first_tick, last_tick,
+    return snapshots_between(view_buckets(views, interval_seconds),
+                             F.lit(first_tick).cast("bigint"), F.lit(last_tick).cast("bigint"),
                              interval_seconds)
 
 
