@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from ..sources.topics import LOG_RECORDS, PRODUCT_RECORDS, read_topic_stream
 from ..streaming import alerts, jobs, snapshots
-from ..streaming.tables import BATCH_COLUMN, read_appended, read_batches, read_latest
+from ..streaming.tables import read_appended, read_last_batch, read_latest
 
 
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,13 +83,7 @@ def stream_named_product_counts(spark: SparkSession, tables_dir: str) -> DataFra
     counts, named, cp = _folders(spark, "named-counts", "counts", "named", "checkpoint")
     jobs.named_product_counts(_log_stream(spark, tables_dir), tables_dir,
                               f"{PRODUCT_RECORDS}.parquet", counts, named, cp, spark)
-    return _last_batch(spark, named, jobs.NAMED_COUNTS_SCHEMA)
-
-
-def _last_batch(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    rows = read_batches(spark, table, schema)
-    last = rows.select(F.max(BATCH_COLUMN)).scalar()
-    return rows.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
+    return read_last_batch(spark, named, jobs.NAMED_COUNTS_SCHEMA)
 
 
 def stream_captcha_status(spark: SparkSession, tables_dir: str) -> DataFrame:

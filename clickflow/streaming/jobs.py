@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.codec import time_of_day, utf8_text
 from ..operators import captcha, catalogue, decode, products
 from ..sources.topics import RECORD_KEY
-from .tables import DELETED_COLUMN, read_latest, run_to_end, write_batch
+from .tables import DELETED_COLUMN, read_previous_batch, run_to_end, write_batch
 
 DECODED_SCHEMA = ("topic string, `partition` int, `offset` bigint, ts timestamp, "
                   "event_id bigint, logger_name string, product_id bigint, browser_hash string")
@@ -129,9 +129,11 @@ def named_product_counts(records: DataFrame, catalogue_path: str, catalogue_glob
                          counts_table: str, named_table: str, checkpoint: str, spark):
     """Labelled product counts, with the catalogue re-read every micro-batch.
 
-    Changed counts are upserted into the counts table; then the labelled table
-    is rewritten from all counts and the catalogue as it stands, so renames
-    and deletions reach every product without restarting the job.
+    Each batch upserts its changed counts into the counts table and writes a
+    full labelled snapshot to the named table: the previous snapshot's counts
+    with this batch's changes applied, labelled with the catalogue as it
+    stands, so renames and deletions reach every product without restarting
+    the job. A batch reads only the previous snapshot, never the whole history.
     """
     views = _decoded_stream(records).where(F.col("is_view") & F.col("product_id").isNotNull())
     counts = views.groupBy("product_id").agg(F.count("*").alias("view_count"))
@@ -142,7 +144,10 @@ def named_product_counts(records: DataFrame, catalogue_path: str, catalogue_glob
         if catalogue_glob:
             reader = reader.option("pathGlobFilter", catalogue_glob)
         current = catalogue.catalogue_latest(reader.parquet(catalogue_path))
-        all_counts = read_latest(spark, counts_table, COUNTS_SCHEMA, ["product_id"])
+        earlier = read_previous_batch(spark, named_table, NAMED_COUNTS_SCHEMA, batch_id)
+        all_counts = (earlier.select("product_id", "view_count")
+                      .join(batch.select("product_id"), "product_id", "left_anti")
+                      .unionByName(batch.select("product_id", "view_count")))
         write_batch(products.named_product_counts(all_counts, current), named_table, batch_id)
     return run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 

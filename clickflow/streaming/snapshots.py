@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import decode, products
 from .jobs import distinct_stream
-from .tables import BATCH_COLUMN, read_batches, run_to_end, write_batch
+from .tables import read_previous_batch, run_to_end, write_batch
 
 SNAPSHOT_SCHEMA = "tick timestamp, product_id bigint, view_count bigint"
 TOTALS_SCHEMA = "product_id bigint, view_count bigint"
@@ -28,16 +28,6 @@ PENDING_SCHEMA = "product_id bigint, bucket bigint, n bigint"
 CLOCK_SCHEMA = "last_tick bigint"
 
 
-def _previous(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
-    """The rows written by the latest batch before ``batch_id``."""
-    rows = read_batches(spark, table, schema).where(F.col(BATCH_COLUMN) < batch_id)
-    # One number: the id of the latest earlier batch that wrote this table.
-    latest = rows.select(F.max(BATCH_COLUMN)).first()[0]
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return rows.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
-
-
 def product_count_snapshots(spark: SparkSession, records: DataFrame, snapshots_table: str,
                             state_folder: str, checkpoint: str, interval_seconds: int = 5):
     """Emit every product's cumulative count at each tick the stream's time passes."""
@@ -51,17 +41,17 @@ def product_count_snapshots(spark: SparkSession, records: DataFrame, snapshots_t
         if bounds["hi"] is None:
             batch.unpersist()
             return
-        clock = _previous(spark, clock_t, CLOCK_SCHEMA, batch_id).first()
+        clock = read_previous_batch(spark, clock_t, CLOCK_SCHEMA, batch_id).first()
         prev_last = clock["last_tick"] if clock else (bounds["lo"] // step) * step
         last = max(prev_last, (bounds["hi"] // step) * step)
         views = decode.decoded_rows(batch, F.col("is_view")).select("product_id", "ts")
-        combined = (_previous(spark, pending_t, PENDING_SCHEMA, batch_id)
+        combined = (read_previous_batch(spark, pending_t, PENDING_SCHEMA, batch_id)
                     .unionByName(products.view_buckets(views, interval_seconds))
                     .groupBy("product_id", "bucket").agg(F.sum("n").alias("n")))
         # Views whose first tick was already emitted count from the next tick on.
         first = prev_last + step
         placed = combined.withColumn("bucket", F.greatest(F.col("bucket"), F.lit(first)))
-        base = _previous(spark, totals_t, TOTALS_SCHEMA, batch_id).select(
+        base = read_previous_batch(spark, totals_t, TOTALS_SCHEMA, batch_id).select(
             "product_id", F.lit(first).cast("bigint").alias("bucket"), F.col("view_count").alias("n"))
         due = (placed.where(F.col("bucket") <= last).unionByName(base)
                .groupBy("product_id", "bucket").agg(F.sum("n").cast("bigint").alias("n"))
