@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import captcha, catalogue, decode, logs, products, sequences, windows
 from ..session import run_folder
+from ..sources.sinks import write_topic
 from ..sources.topics import (CONSUMER_COMMITS, LOG_RECORDS, LOGIN_FAILURE_BATCHES,
                               PRODUCT_RECORDS, read_table, spread_small_scan)
 
@@ -97,7 +98,7 @@ def publish_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the keyed catalogue records to a new topic folder and returns them."""
     records = catalogue.publish_catalogue(catalogue.catalogue_latest(_products(spark, tables_dir)))
     folder = run_folder(spark, "products-topic")
-    records.write.parquet(folder)
+    write_topic(records, folder)
     return spark.read.parquet(folder)
 
 
@@ -141,7 +142,7 @@ def counter_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counts_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the counter topic to a new folder, then reads it back as counts."""
     folder = run_folder(spark, "counter-topic")
-    counter_topic_records(spark, tables_dir).write.parquet(folder)
+    write_topic(counter_topic_records(spark, tables_dir), folder)
     return products.counts_from_counter_topic(spark.read.parquet(folder))
 
 
