@@ -46,8 +46,14 @@ def spread_small_scan(records: DataFrame, min_partitions: int | None = None) ->
     de-duplication of repeated deliveries needs, so it adds no shuffle there.
     Large scans, with enough splits, are returned unchanged.
     """
-    target = min_partitions or records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or records.sparkSession.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits (such as remote
+        # sessions) keep the scan as it is.
+        return records
+    if splits >= target:
         return records
     return records.repartition(target, *RECORD_KEY)
 
