@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.codec import time_of_day, utf8_text
 from ..operators import captcha, catalogue, decode, products
 from ..sources.topics import RECORD_KEY
-from .tables import DELETED_COLUMN, read_previous_batch, run_to_end, write_batch
+from .tables import DELETED_COLUMN, read_batches, read_previous_batch, run_to_end, write_batch
 
 DECODED_SCHEMA = ("topic string, `partition` int, `offset` bigint, ts timestamp, "
                   "event_id bigint, logger_name string, product_id bigint, browser_hash string")
@@ -111,6 +111,12 @@ def replay_consumer(records: DataFrame, audit_table: str, positions_table: str,
     return run_to_end(distinct_stream(source).writeStream.foreachBatch(write), checkpoint)
 
 
+def committed_positions(spark, positions_table: str) -> DataFrame:
+    """The committed next offset per topic partition: the highest committed by any batch."""
+    return (read_batches(spark, positions_table, POSITIONS_SCHEMA)
+            .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")))
+
+
 def _decoded_stream(records: DataFrame) -> DataFrame:
     return decode.decoded_rows(distinct_stream(records))
 
