@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ..functions.codec import time_of_day, utf8_text
 from ..operators import captcha, catalogue, decode, products
 from ..sources.topics import RECORD_KEY
-from .tables import DELETED_COLUMN, read_batches, read_previous_batch, run_to_end, write_batch
+from .tables import (BATCH_COLUMN, DELETED_COLUMN, read_batches, read_previous_batch, run_to_end,
+                     write_batch)
 
 DECODED_SCHEMA = ("topic string, `partition` int, `offset` bigint, ts timestamp, "
                   "event_id bigint, logger_name string, product_id bigint, browser_hash string")
@@ -46,30 +47,64 @@ LATENESS = "1 day"
 
 
 def distinct_stream(records: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a record, across micro-batches and restarts.
+    """Drop repeated deliveries of a record inside a streaming plan (before a
+    streaming aggregation), across micro-batches and restarts.
 
     The state holds the keys of records seen, in the RocksDB state store.
     """
     return records.dropDuplicates(RECORD_KEY)
 
 
+def undelivered(spark, batch: DataFrame, positions_table: str, batch_id: int) -> DataFrame:
+    """The records of a micro-batch not delivered before, one row per record.
+
+    A topic delivers each partition in offset order, and a redelivery repeats
+    offsets below the position already committed. So the committed next offset
+    per topic partition, written by earlier batches, is all the state needed:
+    one row per partition, broadcast to the batch.
+    """
+    committed = (read_batches(spark, positions_table, POSITIONS_SCHEMA)
+                 .where(F.col(BATCH_COLUMN) < batch_id)
+                 .groupBy("topic", "partition").agg(F.max("next_offset").alias("_committed")))
+    fresh = batch.dropDuplicates(RECORD_KEY).join(
+        F.broadcast(committed), ["topic", "partition"], "left")
+    return fresh.where(F.col("_committed").isNull() | (F.col("offset") >= F.col("_committed"))) \
+        .drop("_committed")
+
+
+def commit_positions(records: DataFrame, positions_table: str, batch_id: int) -> None:
+    """Commit the next offset of every topic partition the batch read."""
+    write_batch(records.groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("next_offset")), positions_table, batch_id)
+
+
 def _has_progress(checkpoint: str) -> bool:
     offsets = os.path.join(checkpoint, "offsets")
     return os.path.isdir(offsets) and bool(os.listdir(offsets))
 
 
 def ingest_decoded(records: DataFrame, decoded_table: str, rejected_table: str,
-                   checkpoint: str):
-    """Decode the log continuously into a decoded-events table and a rejects table."""
+                   checkpoint: str, positions_table: str | None = None):
+    """Decode the log continuously into a decoded-events table and a rejects table.
+
+    The committed position per topic partition (``positions_table``, by default
+    next to the checkpoint) filters out redelivered records.
+    """
+    positions = positions_table or f"{checkpoint.rstrip('/')}-positions"
+    spark = records.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = decode.parse_records(batch).persist()
+        fresh = undelivered(spark, batch, positions, batch_id).persist()
+        parsed = decode.parse_records(fresh).persist()
         write_batch(parsed.where(F.col("reason").isNull()).select(*decode.DECODED_COLUMNS),
                     decoded_table, batch_id)
         write_batch(parsed.where(F.col("reason").isNotNull())
                     .select("topic", "partition", "offset", "ts", "value", "reason"),
                     rejected_table, batch_id)
+        commit_positions(fresh, positions, batch_id)
         parsed.unpersist()
-    return run_to_end(distinct_stream(records).writeStream.foreachBatch(write), checkpoint)
+        fresh.unpersist()
+    return run_to_end(records.writeStream.foreachBatch(write), checkpoint)
 
 
 def _audit_rows(batch: DataFrame) -> DataFrame:
@@ -78,11 +113,6 @@ def _audit_rows(batch: DataFrame) -> DataFrame:
                         utf8_text(F.col("value")).alias("value_text"))
 
 
-def _positions(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("next_offset"))
-
-
 def consumer_group_audit(records: DataFrame, audit_table: str, positions_table: str,
                          checkpoint: str):
     """Audit every record once and commit the next offset per partition each batch.
@@ -90,10 +120,14 @@ def consumer_group_audit(records: DataFrame, audit_table: str, positions_table:
     Source progress is saved in the checkpoint, so a restart resumes from the
     committed positions; a replayed batch overwrites its own audit rows.
     """
+    spark = records.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_audit_rows(batch), audit_table, batch_id)
-        write_batch(_positions(batch), positions_table, batch_id)
-    return run_to_end(distinct_stream(records).writeStream.foreachBatch(write), checkpoint)
+        fresh = undelivered(spark, batch, positions_table, batch_id).persist()
+        write_batch(_audit_rows(fresh), audit_table, batch_id)
+        commit_positions(fresh, positions_table, batch_id)
+        fresh.unpersist()
+    return run_to_end(records.writeStream.foreachBatch(write), checkpoint)
 
 
 def replay_consumer(records: DataFrame, audit_table: str, positions_table: str,
@@ -104,11 +138,14 @@ def replay_consumer(records: DataFrame, audit_table: str, positions_table: str,
     a restart continues from its saved progress instead.
     """
     source = records if _has_progress(checkpoint) else records.where(F.col("offset") >= start_offset)
+    spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_audit_rows(batch), audit_table, batch_id)
-        write_batch(_positions(batch), positions_table, batch_id)
-    return run_to_end(distinct_stream(source).writeStream.foreachBatch(write), checkpoint)
+        fresh = undelivered(spark, batch, positions_table, batch_id).persist()
+        write_batch(_audit_rows(fresh), audit_table, batch_id)
+        commit_positions(fresh, positions_table, batch_id)
+        fresh.unpersist()
+    return run_to_end(source.writeStream.foreachBatch(write), checkpoint)
 
 
 def committed_positions(spark, positions_table: str) -> DataFrame:
@@ -255,14 +292,19 @@ def catalogue_table(product_records: DataFrame, table: str, checkpoint: str):
     return run_to_end(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-def captcha_topic(records: DataFrame, topic_folder: str, checkpoint: str):
+def captcha_topic(records: DataFrame, topic_folder: str, checkpoint: str,
+                  positions_table: str | None = None):
     """Publish each verification to the captcha topic folder, exactly once."""
-    verifications = _decoded_stream(records).where(F.col("is_verification"))
-    published = captcha.captcha_topic_records(verifications)
+    positions = positions_table or f"{checkpoint.rstrip('/')}-positions"
+    spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, topic_folder, batch_id)
-    return run_to_end(published.writeStream.foreachBatch(write), checkpoint)
+        fresh = undelivered(spark, batch, positions, batch_id).persist()
+        verifications = decode.decoded_rows(fresh, F.col("is_verification"))
+        write_batch(captcha.captcha_topic_records(verifications), topic_folder, batch_id)
+        commit_positions(fresh, positions, batch_id)
+        fresh.unpersist()
+    return run_to_end(records.writeStream.foreachBatch(write), checkpoint)
 
 
 __all__ = [

@@ -6,7 +6,8 @@ every kind. A micro-batch emits the ticks T with last emitted < T <= stream
 time. The job's state lives in three tables written per micro-batch:
 - the counts as of the last emitted tick;
 - the views whose first tick is still ahead (pending buckets);
-- the last emitted tick.
+- the last emitted tick;
+- the committed position per topic partition, which filters out redelivered records.
 
 A replayed batch rewrites its own folders from the same earlier state. A view
 that arrives after its tick was emitted counts from the next emitted tick on;
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import decode, products
-from .jobs import distinct_stream
+from .jobs import commit_positions, undelivered
 from .tables import read_previous_batch, run_to_end, write_batch
 
 SNAPSHOT_SCHEMA = "tick timestamp, product_id bigint, view_count bigint"
@@ -32,10 +33,11 @@ def product_count_snapshots(spark: SparkSession, records: DataFrame, snapshots_t
                             state_folder: str, checkpoint: str, interval_seconds: int = 5):
     """Emit every product's cumulative count at each tick the stream's time passes."""
     step = interval_seconds * 1_000_000
-    totals_t, pending_t, clock_t = (f"{state_folder}/{n}" for n in ("totals", "pending", "clock"))
+    totals_t, pending_t, clock_t, positions_t = (
+        f"{state_folder}/{n}" for n in ("totals", "pending", "clock", "positions"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = undelivered(spark, batch, positions_t, batch_id).persist()
         bounds = batch.select(F.unix_micros(F.min("timestamp")).alias("lo"),
                               F.unix_micros(F.max("timestamp")).alias("hi")).first()
         if bounds["hi"] is None:
@@ -65,7 +67,8 @@ def product_count_snapshots(spark: SparkSession, records: DataFrame, snapshots_t
                     .select("product_id", "bucket", F.col("n").cast("bigint").alias("n")),
                     pending_t, batch_id)
         write_batch(spark.createDataFrame([(last,)], CLOCK_SCHEMA), clock_t, batch_id)
+        commit_positions(batch, positions_t, batch_id)
         due.unpersist()
         batch.unpersist()
 
-    return run_to_end(distinct_stream(records).writeStream.foreachBatch(write), checkpoint)
+    return run_to_end(records.writeStream.foreachBatch(write), checkpoint)
