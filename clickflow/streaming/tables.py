@@ -36,6 +36,12 @@ def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return read_batches(spark, table, schema).drop(BATCH_COLUMN)
 
 
+def read_batch(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows one batch wrote."""
+    return (read_batches(spark, table, schema).where(F.col(BATCH_COLUMN) == batch_id)
+            .drop(BATCH_COLUMN))
+
+
 def read_previous_batch(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
     """The rows written by the latest batch before ``batch_id`` (for tables that
     hold a full snapshot per batch); empty when there is none."""
