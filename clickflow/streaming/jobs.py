@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import time_of_day, utf8_text
@@ -219,12 +219,34 @@ def _watermarked_views(records: DataFrame) -> DataFrame:
             .dropDuplicates([*RECORD_KEY, "ts"]))
 
 
+DROPPED_SCHEMA = "batch_id bigint, rows_dropped bigint"
+
+
+def report_dropped_rows(query, report_table: str) -> None:
+    """Record, per micro-batch of a finished run, the rows its stateful
+    operators dropped as later than the watermark (from the query progress)."""
+    spark = SparkSession.getActiveSession()
+    rows = [(int(p["batchId"]),
+             int(sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))))
+            for p in query.recentProgress]
+    if rows:
+        spark.createDataFrame(rows, DROPPED_SCHEMA).write.mode("append").parquet(report_table)
+
+
+def read_dropped_rows(spark, report_table: str) -> DataFrame:
+    """Rows dropped as too late, per micro-batch (the last report for a batch wins)."""
+    return spark.read.schema(DROPPED_SCHEMA).parquet(report_table) \
+        .groupBy("batch_id").agg(F.max("rows_dropped").alias("rows_dropped"))
+
+
 def browser_activity(records: DataFrame, activity_table: str, checkpoint: str,
-                     size_seconds: int = 5, slide_seconds: int = 2):
+                     size_seconds: int = 5, slide_seconds: int = 2,
+                     dropped_table: str | None = None):
     """Per-browser hopping-window counts, accepting views up to one day late.
 
     Window state is dropped once the watermark passes the window end; views
-    later than that are dropped and reported in the query progress.
+    later than that are dropped, and their number per micro-batch is written
+    to ``dropped_table`` (by default next to the checkpoint).
     """
     views = _watermarked_views(records).where(F.col("browser_hash").isNotNull())
     counts = views.groupBy(
@@ -235,7 +257,9 @@ def browser_activity(records: DataFrame, activity_table: str, checkpoint: str,
         write_batch(batch.select("browser_hash", F.col("w.start").alias("window_start"),
                                  F.col("w.end").alias("window_end"), "view_count"),
                     activity_table, batch_id)
-    return run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    query = run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    report_dropped_rows(query, dropped_table or f"{checkpoint.rstrip('/')}-dropped")
+    return query
 
 
 def _bucketed_first_views(records: DataFrame, bucket_seconds: int) -> DataFrame:
