@@ -154,13 +154,14 @@ def committed_positions(spark, positions_table: str) -> DataFrame:
             .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")))
 
 
-def _decoded_stream(records: DataFrame) -> DataFrame:
+def decoded_stream(records: DataFrame) -> DataFrame:
+    """Decoded rows of a stream, one per record, with view and verification flags."""
     return decode.decoded_rows(distinct_stream(records))
 
 
 def product_view_counts(records: DataFrame, counts_table: str, checkpoint: str):
     """Keep an all-time view count per product; each batch upserts the changed counts."""
-    views = _decoded_stream(records).where(F.col("is_view") & F.col("product_id").isNotNull())
+    views = decoded_stream(records).where(F.col("is_view") & F.col("product_id").isNotNull())
     counts = views.groupBy("product_id").agg(F.count("*").alias("view_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -178,7 +179,7 @@ def named_product_counts(records: DataFrame, catalogue_path: str, catalogue_glob
     stands, so renames and deletions reach every product without restarting
     the job. A batch reads only the previous snapshot, never the whole history.
     """
-    views = _decoded_stream(records).where(F.col("is_view") & F.col("product_id").isNotNull())
+    views = decoded_stream(records).where(F.col("is_view") & F.col("product_id").isNotNull())
     counts = views.groupBy("product_id").agg(F.count("*").alias("view_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -197,7 +198,7 @@ def named_product_counts(records: DataFrame, catalogue_path: str, catalogue_glob
 
 def captcha_status(records: DataFrame, status_table: str, checkpoint: str):
     """Keep each browser's captcha status; each batch upserts the changed browsers."""
-    events = _decoded_stream(records).where(
+    events = decoded_stream(records).where(
         (F.col("is_view") | F.col("is_verification")) & F.col("browser_hash").isNotNull())
     status = events.groupBy("browser_hash").agg(
         F.count_if("is_view").alias("view_count"),
