@@ -46,13 +46,22 @@ CAPTCHA_TOPIC_SCHEMA = ("key binary, value binary, topic string, source_topic st
 LATENESS = "1 day"
 
 
-def distinct_stream(records: DataFrame) -> DataFrame:
+REDELIVERY_HORIZON = "1 day"
+
+
+def distinct_stream(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Drop repeated deliveries of a record inside a streaming plan (before a
     streaming aggregation), across micro-batches and restarts.
 
-    The state holds the keys of records seen, in the RocksDB state store.
+    Records are stamped with their micro-batch's time of arrival, and a
+    record key is remembered for ``horizon`` of arrival time: redeliveries
+    within that horizon are dropped, and the state holds only the keys that
+    arrived within it. Arrival time never runs late, so records with old event
+    times are kept.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    arrived = (records.withColumn("_arrival", F.current_timestamp())
+               .withWatermark("_arrival", horizon))
+    return arrived.dropDuplicatesWithinWatermark(RECORD_KEY).drop("_arrival")
 
 
 def undelivered(spark, batch: DataFrame, positions_table: str, batch_id: int) -> DataFrame:
