@@ -64,13 +64,17 @@ def resume_from_commits(records: DataFrame, commits: DataFrame, group_id: str) -
 
 
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """How far each group's latest commit trails the end of each partition."""
+    """How far each group's latest commit trails the end of each partition.
+
+    Record keys are read and de-duplicated once; the partition ends and the
+    per-group counts of records at or after the position both come from them.
+    """
     positions = group_positions(commits)
-    ends = log_positions(records).select("topic", "partition", F.col("next_offset").alias("end_offset"))
+    keys = distinct_records(records.select("topic", "partition", "offset"))
+    ends = keys.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     # One row per group and topic partition: bounded by the partition count.
-    behind = (distinct_records(records.select("topic", "partition", "offset"))
-              .join(F.broadcast(positions.select("group_id", "topic", "partition", "position")),
-                    ["topic", "partition"])
+    behind = (keys.join(F.broadcast(positions.select("group_id", "topic", "partition", "position")),
+                        ["topic", "partition"])
               .where(F.col("offset") >= F.col("position"))
               .groupBy("group_id", "topic", "partition").agg(F.count("*").alias("record_lag")))
     lag = (positions.join(ends, ["topic", "partition"], "left")
