@@ -20,8 +20,14 @@ from ..streaming import alerts, jobs, snapshots
 from ..streaming.tables import read_appended, read_last_batch, read_latest
 
 
-def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_stream(spark, tables_dir, f"{LOG_RECORDS}.parquet")
+# Files per micro-batch for the consumer jobs, which read in bounded batches.
+CONSUMER_FILES_PER_BATCH = 1
+
+
+def _log_stream(spark: SparkSession, tables_dir: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    return read_topic_stream(spark, tables_dir, f"{LOG_RECORDS}.parquet",
+                             max_files_per_trigger=max_files_per_trigger)
 
 
 def _folders(spark: SparkSession, name: str, *parts: str) -> list[str]:
@@ -37,13 +43,15 @@ def stream_decode_log_records(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def consumer_group_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit, positions, cp = _folders(spark, "group-audit", "audit", "positions", "checkpoint")
-    jobs.consumer_group_audit(_log_stream(spark, tables_dir), audit, positions, cp)
+    jobs.consumer_group_audit(_log_stream(spark, tables_dir, CONSUMER_FILES_PER_BATCH),
+                              audit, positions, cp)
     return read_appended(spark, audit, jobs.AUDIT_SCHEMA)
 
 
 def replay_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit, positions, cp = _folders(spark, "replay", "audit", "positions", "checkpoint")
-    jobs.replay_consumer(_log_stream(spark, tables_dir), audit, positions, cp, start_offset=2)
+    jobs.replay_consumer(_log_stream(spark, tables_dir, CONSUMER_FILES_PER_BATCH),
+                         audit, positions, cp, start_offset=2)
     return read_appended(spark, audit, jobs.AUDIT_SCHEMA)
 
 
