@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import time_of_day, utf8_text
 from ..operators import captcha, catalogue, decode, products
-from ..sources.topics import RECORD_KEY
+from ..sources.topics import RECORD_KEY, distinct_records
 from .tables import (BATCH_COLUMN, DELETED_COLUMN, read_batches, read_previous_batch, run_to_end,
                      write_batch)
 
@@ -75,7 +75,7 @@ def undelivered(spark, batch: DataFrame, positions_table: str, batch_id: int) ->
     committed = (read_batches(spark, positions_table, POSITIONS_SCHEMA)
                  .where(F.col(BATCH_COLUMN) < batch_id)
                  .groupBy("topic", "partition").agg(F.max("next_offset").alias("_committed")))
-    fresh = batch.dropDuplicates(RECORD_KEY).join(
+    fresh = distinct_records(batch).join(
         F.broadcast(committed), ["topic", "partition"], "left")
     return fresh.where(F.col("_committed").isNull() | (F.col("offset") >= F.col("_committed"))) \
         .drop("_committed")

@@ -30,3 +30,11 @@ def test_scans_read_only_needed_columns(spark, small_tables):
 def test_resume_pushes_no_full_shuffle_of_records(spark, small_tables):
     plan = _plan(batch.resume_from_commits(spark, small_tables))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["decode_log_records", "product_view_counts", "browser_activity",
+                                  "product_count_snapshots", "consumer_lag", "log_audit"])
+def test_results_support_set_operations(spark, small_tables, name):
+    result = getattr(batch, name)(spark, small_tables)
+    copy = spark.createDataFrame(result.toPandas(), result.schema)
+    assert result.exceptAll(copy).count() == 0
