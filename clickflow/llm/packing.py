@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .token_ids import WordTokenizer
+from .token_ids import worker_tokenizer
 
 #: Pieces of a cell, on average.
 CELL = 4096
@@ -118,7 +118,7 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = 2048, en
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        tokenizer = worker_tokenizer(definition)
         for batch in batches:
             for row, _, ids, begin in tokenizer.parts(batch.column("_text")):
                 out = [], [], [], [], [], []
@@ -137,18 +137,6 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = 2048, en
     return out if with_ids else out.drop("ids")
 
 
-_made: dict[int, WordTokenizer] = {}
-
-
-def _tokenizer(definition: str) -> WordTokenizer:
-    """This worker's tokenizer, with the words that it has seen in earlier tasks."""
-    key = hash(definition)
-    if key not in _made:
-        _made.clear()
-        _made[key] = WordTokenizer(definition)
-    return _made[key]
-
-
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> DataFrame:
     """Place pieces of 1 to capacity tokens (column length) in as few sequences as can be found.
 

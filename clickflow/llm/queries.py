@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from . import toxicity
 from .language import fit_languages, identify_languages
+from .mixing import mix_sources
+from .near_vectors import near_vectors
 from .packing import pack_pieces, token_pieces
+from .perspectives import rotate_perspectives
 from .repeats import remove_repeats
 from .samples import bounded_sample, held_out
 from .similar_texts import similar_groups
+from .token_fields import count_field_tokens
+from .top_k import top_inner_products
+from .vectors import usable
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +62,43 @@ def word_tokenizer() -> str:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of 2048 tokens."""
     return pack_pieces(token_pieces(_table(spark, tables_dir, "documents"), word_tokenizer()))
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector, its links by a cosine of 0.95 or more, its group, and whether it is the one that stays."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner products, in whole 256ths."""
+    vectors = _table(spark, tables_dir, "embeddings").where(usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return top_inner_products(vectors.select("vec_id", whole.alias("embedding")), F.col("vec_id") % 50 == 0)
+
+
+#: Characters at either end of a document that count as its head and tail.
+HEAD = 200
+
+
+def document_field_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the tokens of its head, body and tail, each token counted where most of it stands."""
+    size = F.length("text")
+    cuts = F.lit(0), F.least(F.lit(HEAD), size), F.greatest(F.least(F.lit(HEAD), size), size - HEAD), size
+    fields = F.array(*[F.struct(F.lit(name).alias("name"), cuts[i].alias("start"), cuts[i + 1].alias("end")) for i, name in enumerate(("head", "body", "tail"))])
+    return count_field_tokens(_table(spark, tables_dir, "documents"), word_tokenizer(), fields)
+
+
+def conversation_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation, rendered for each of its participants as the assistant."""
+    return rotate_perspectives(_table(spark, tables_dir, "conversations"))
+
+
+def source_tree() -> list:
+    """Domain, language and source of a document. The first digit of a source's number stands for its domain."""
+    return [F.regexp_extract("source", r"\d", 0), "lang", "source"]
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents of a mixture with as many tokens as all documents have, half of them English, and none taken more than twice."""
+    mixed = mix_sources(_table(spark, tables_dir, "documents"), source_tree(), budget=1.0, weights={1: {"en": 3.0}}, epochs=2)
+    return mixed.select("doc_id", "lang", "source", "epoch")
