@@ -91,7 +91,10 @@ def _frequent(documents: DataFrame, n: int, lower: bool) -> np.ndarray:
 
 
 def _signatures(documents: DataFrame, n: int, percent: int, lower: bool, frequent: np.ndarray, copied: np.ndarray, first: np.ndarray) -> DataFrame:
-    """What each set is indexed by: common says whether key is a combination; place and before are its place among rare shingles and the one before it."""
+    """What each set is indexed by, but for keys that only it has.
+
+    common says whether key is a combination; place and before are its place among rare shingles and the one before it.
+    """
 
     def index(batches):
         for batch, sets in _sets(batches, n, lower):
@@ -118,7 +121,19 @@ def _signatures(documents: DataFrame, n: int, percent: int, lower: bool, frequen
                 pair = mix(mix(sets.hashes[more[some - 1]]) + sets.hashes[more[some]])
                 yield _batch(key=pair, node=sets.node[doc], size=sets.size[doc], place=place[some], before=np.zeros(len(doc), _U), common=np.ones(len(doc), bool))
 
-    return documents.mapInArrow(index, "key long, node long, size long, place long, before long, common boolean")
+    def keys(batches):
+        for batch in index(batches):
+            found, times = np.unique(batch.column("key").to_numpy().view(_U), return_counts=True)
+            yield _batch(hash=mix(found), n=times)
+
+    counts = documents.mapInArrow(keys, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    shared = hash_filter(counts.where("n > 1"))
+
+    def met(batches):
+        for batch in index(batches):
+            yield batch.filter(pa.array(admits(shared, mix(batch.column("key").to_numpy().view(_U)))))
+
+    return documents.mapInArrow(met, "key long, node long, size long, place long, before long, common boolean").checkpoint()
 
 
 def _block_links(percent: int):
