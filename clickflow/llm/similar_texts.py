@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -35,8 +35,8 @@ from .words import Words, mix, text_parts
 FREQUENT = 32
 #: Shingles counted together in a task before repeated ones are passed on.
 COUNTED = 8_000_000
-#: Parity bits of a set.
-PARITY = 1024
+#: Parity bits of a set, at least and at most: as many as it has shingles, rounded up to a power of two.
+PARITY = 1 << 10, 1 << 17
 #: Sets of a family that are compared with as many others at once.
 BLOCK = 256
 
@@ -165,7 +165,7 @@ def _block_links(percent: int):
 
 
 def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, lower: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of percent / 100 or more.
+    """Group documents whose shingle sets have a Jaccard similarity of percent / 100 or more. percent is over 50.
 
     Words are separated by white space; lower folds A-Z. A document's set holds its distinct runs of
     n words, or its whole sequence where it has fewer. Documents without words are in no group.
@@ -178,9 +178,11 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, lower: b
 
     def describe(batches):
         for batch, sets in _sets(batches, n, lower):
-            odd = np.bincount(sets.doc * PARITY + (sets.hashes & _U(PARITY - 1)).astype(np.int64), minlength=len(sets.size) * PARITY) & 1
-            bits = np.packbits(odd.astype(bool)).view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets.size) + 1) * (PARITY // 64), pa.int32()), pa.array(bits))
+            width = np.clip(1 << np.ceil(np.log2(np.maximum(sets.size, 1))).astype(np.int64), *PARITY)
+            begin = np.concatenate([[0], np.cumsum(width)])
+            slot = begin[sets.doc] + (sets.hashes.astype(np.int64) & (width[sets.doc] - 1))
+            bits = np.packbits((np.bincount(slot, minlength=begin[-1]) & 1).astype(bool)).view(np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(begin // 64, pa.int32()), pa.array(bits))
             yield pa.RecordBatch.from_arrays([batch.column("_row"), batch.column("_id"), pa.array(sets.node.view(np.int64)), pa.array(sets.size), lists], ["_row", "_id", "node", "size", "parity"])
 
     schema = keyed.select("_row", "_id").schema.add("node", "long").add("size", "long").add("parity", ArrayType(LongType()))
@@ -197,7 +199,14 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, lower: b
     pairs = near.select("node", "node2").distinct()
     parity = described.where("size > 0").select("node", "size", "parity").dropDuplicates(["node"])
     pairs = pairs.join(parity, "node").join(parity.toDF("node2", "size2", "parity2"), "node2")
-    differences = F.aggregate(F.zip_with("parity", "parity2", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+
+    def fitted(bits: str, other: str) -> Column:
+        """The parity bits of a set at the width of another one, whose size is at least half of its own."""
+        half = F.size(bits) / 2
+        folded = F.zip_with(F.slice(bits, 1, half.cast("int")), F.slice(bits, (half + 1).cast("int"), half.cast("int")), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > F.size(other), folded).otherwise(F.col(bits))
+
+    differences = F.aggregate(F.zip_with(fitted("parity", "parity2"), fitted("parity2", "parity"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     pairs = pairs.where((100 + percent) * differences <= (100 - percent) * (F.col("size") + F.col("size2"))).select("node", "node2").checkpoint()
 
     # Sets that share a combination of frequent shingles.
