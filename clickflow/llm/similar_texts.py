@@ -34,7 +34,7 @@ from .words import Words, mix, text_parts
 #: A shingle counts as frequent from so many documents on. Any value gives the same groups.
 FREQUENT = 32
 #: Shingles counted together in a task before repeated ones are passed on.
-COUNTED = 8_000_000
+COUNTED = 4_000_000
 #: Parity bits of a set, at least and at most: as many as it has shingles, rounded up to a power of two.
 PARITY = 1 << 10, 1 << 17
 #: Sets of a family that are compared with as many others at once.

@@ -13,7 +13,7 @@ _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Text bytes and documents handled at once; larger batches are cut between documents.
-BATCH_BYTES, BATCH_ROWS = 4_000_000, 4096
+BATCH_BYTES, BATCH_ROWS = 2_000_000, 4096
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
