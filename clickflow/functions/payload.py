@@ -26,7 +26,19 @@ UNPARSEABLE = "unparseable"
 NO_LOGGER = "no_logger"
 BAD_ID = "bad_id"
 
-_SIGNED_DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+_SIGNED_DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
+
+
+def one_json_value(text: Column) -> Column:
+    """The text's JSON value as a variant; null unless the whole text is exactly one value.
+
+    Parsing stops after a first value, so the text is read as an element of an
+    array, with its length behind it: anything else in the text shows there.
+    """
+    around = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
+    alone = ((F.try_variant_get(around, "$[1]", "bigint") == F.length(text))
+             & F.try_variant_get(around, "$[2]", "variant").isNull())
+    return F.when(F.is_valid_utf8(text) & alone, F.try_variant_get(around, "$[0]", "variant"))
 
 
 def parsed_payload(value: Column) -> Column:
@@ -39,10 +51,7 @@ def parsed_payload(value: Column) -> Column:
     projections read it instead of re-parsing the JSON text.
     """
     text = value.cast("string")
-    obj = F.when(
-        F.is_valid_utf8(text) & text.rlike(r"\}\s*$"),
-        F.try_variant_get(F.try_parse_json(text), "$", _PAYLOAD_STRUCT),
-    )
+    obj = F.try_variant_get(one_json_value(text), "$", _PAYLOAD_STRUCT)
     return F.inline(F.array(F.struct(text.alias("_text"), obj.alias("_payload"))))
 
 
@@ -59,7 +68,7 @@ def json_integer(field: Column) -> Column:
     return (
         F.when(kind == "BIGINT", F.try_variant_get(field, "$", "bigint"))
         .when(kind.startswith("DECIMAL"),
-              F.try_variant_get(field, "$", "decimal(38,18)").try_cast("bigint"))
+              F.regexp_extract(as_text, r"^-?[0-9]+", 0).try_cast("bigint"))  # a cast would round
         .when(kind == "DOUBLE", F.try_variant_get(field, "$", "double").try_cast("bigint"))
         .when((kind == "STRING") & as_text.rlike(_SIGNED_DECIMAL_INTEGER),
               as_text.try_cast("bigint"))

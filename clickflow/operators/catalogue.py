@@ -54,17 +54,26 @@ def publish_catalogue(catalogue: DataFrame, topic: str = CATALOGUE_TOPIC) -> Dat
                             F.lit(topic).alias("topic"))
 
 
+TABLE_SCHEMA = ("product_id bigint, product_name string, updated_at timestamp, "
+                "`partition` int, `offset` bigint")
+
+
 def merge_catalogue_batch(table: DataFrame, batch_records: DataFrame) -> DataFrame:
-    """Merge one batch of catalogue records into a product table.
+    """Merge one batch of catalogue records into a product table (TABLE_SCHEMA).
 
-    Within the batch the latest record per product decides; a name inserts or
-    replaces the product, a deletion removes it. Products the batch does not
-    touch are kept. Merging the same batch again gives the same table.
+    The latest record per product decides, by (timestamp, partition, offset),
+    whichever batch it came in. Deleted products stay as rows without a name, so
+    merging an older batch again can't bring them back.
     """
-    changes = latest_per_product(catalogue_records(batch_records))
-    untouched = table.join(changes.select("product_id"), "product_id", "left_anti")
-    upserts = changes.where(F.col("product_name").isNotNull()).select(*CATALOGUE_COLUMNS)
-    return untouched.select(*CATALOGUE_COLUMNS).unionByName(upserts)
+    changes = catalogue_records(batch_records).select(*table.columns)
+    latest = table.unionByName(changes).groupBy("product_id").agg(
+        F.max(F.struct("updated_at", "partition", "offset", "product_name")).alias("r"))
+    return latest.select("product_id", *[F.col(f"r.{c}").alias(c) for c in table.columns[1:]])
+
+
+def current_products(table: DataFrame) -> DataFrame:
+    """The products of a merged table that are not deleted."""
+    return table.where(F.col("product_name").isNotNull()).select(*CATALOGUE_COLUMNS)
 
 
 def catalogue_upsert(spark: SparkSession, product_records: DataFrame, table_folder: str,
@@ -83,13 +92,12 @@ def catalogue_upsert(spark: SparkSession, product_records: DataFrame, table_fold
     # One small row per batch that holds records: the loop below runs once per
     # hour of catalogue history, whatever the number of records.
     batches = sorted(r["_batch"] for r in stamped.select("_batch").distinct().collect())
-    schema = "product_id bigint, product_name string, updated_at timestamp"
-    table = spark.createDataFrame([], schema)
+    table = spark.createDataFrame([], TABLE_SCHEMA)
     for start in batches:
         batch = product_records.where(
             (F.col("timestamp") >= F.timestamp_seconds(F.lit(start)))
             & (F.col("timestamp") < F.timestamp_seconds(F.lit(start + seconds))))
         path = f"{table_folder}/version={start}"
         merge_catalogue_batch(table, batch).write.mode("overwrite").parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    return table
+        table = spark.read.schema(TABLE_SCHEMA).parquet(path)
+    return current_products(table)

@@ -142,9 +142,8 @@ def field_filter(records: DataFrame, field: str, predicate) -> DataFrame:
     # the parsed value instead of parsing the text again.
     objects = records.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), text.alias("_text"),
-        F.inline(F.array(F.struct(F.try_parse_json(text).alias("_v"))))
-    ).where(F.is_valid_utf8(F.col("_text")) & F.col("_text").rlike(r"\}\s*$")
-            & F.schema_of_variant(F.col("_v")).startswith("OBJECT"))
+        F.inline(F.array(F.struct(P.one_json_value(text).alias("_v"))))
+    ).where(F.schema_of_variant(F.col("_v")).startswith("OBJECT"))
     value = F.try_variant_get(F.col("_v"), f"$['{field}']", "string")
     matched = objects.where(value.isNotNull() & predicate(value)).select(
         "topic", "partition", "offset", "ts",

@@ -65,8 +65,8 @@ def fold_per_key(df: DataFrame, keys: list[str], order: list[str], fold: Fold,
     def merge_slices(states: pd.DataFrame) -> pd.DataFrame:
         states = states.sort_values("_slice", kind="stable")
         state = fold.initial()
-        for _, row in states.iterrows():
-            state = fold.merge(state, {f: row[f] for f in state_fields})
+        for row in states[state_fields].to_dict("records"):  # keeps large integers whole
+            state = fold.merge(state, row)
         out = {k: [states[k].iloc[0]] for k in keys}
         out.update({f: [state[f]] for f in state_fields})
         return pd.DataFrame(out)

@@ -102,6 +102,11 @@ def late_log_records(records: DataFrame, allowance_ms: int = ONE_DAY_MS) -> Data
             .withColumn("beyond_allowance", F.col("lag_ms") > allowance_ms))
 
 
+# A date, a time and a zone; a cast alone would also complete parts of a date.
+ISO_INSTANT = (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?"
+               r"(Z|[+-]\d{2}(:?\d{2})?)\z")
+
+
 def login_batch_events(batches: DataFrame) -> DataFrame:
     """One row per non-null failed-login event of each exported file, with its
     0-based position in the file's list."""
@@ -114,5 +119,6 @@ def login_batch_events(batches: DataFrame) -> DataFrame:
         e["appName"].alias("app_name"), e["appVersion"].alias("app_version"),
         e["thread_name"].alias("thread_name"), e["message"].alias("message"),
         e["remoteIP"].alias("remote_ip"),
-        F.col("e.`@timestamp`").try_cast("timestamp").alias("event_time"),
+        F.when(F.col("e.`@timestamp`").rlike(ISO_INSTANT),
+               F.col("e.`@timestamp`").try_cast("timestamp")).alias("event_time"),
         e["host"].alias("host"), e["port"].alias("port"))

@@ -38,27 +38,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_small_scan(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a topic scan that yields fewer splits than the cluster has cores.
-
-    A small topic table can arrive as one unsplittable file, which would
-    leave every core but one idle while payloads are parsed. Such a scan is
-    hash-partitioned on the record key; that is also the partitioning the
-    de-duplication of repeated deliveries needs, so it adds no shuffle there.
-    Large scans, with enough splits, are returned unchanged.
-    """
-    try:
-        target = min_partitions or records.sparkSession.sparkContext.defaultParallelism
-        splits = records.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan's splits (such as remote
-        # sessions) keep the scan as it is.
-        return records
-    if splits >= target:
-        return records
-    return records.repartition(target, *RECORD_KEY)
-
-
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record: repeated deliveries of (topic, partition, offset) count once.
 

@@ -11,15 +11,13 @@ left off.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import time_of_day, utf8_text
 from ..operators import captcha, catalogue, decode, products
-from ..sources.topics import RECORD_KEY, distinct_records
-from .tables import (BATCH_COLUMN, DELETED_COLUMN, read_batches, read_previous_batch, run_to_end,
+from ..sources.topics import RECORD_KEY
+from .tables import (DELETED_COLUMN, read_batches, read_previous_batch, run_to_end,
                      write_batch)
 
 DECODED_SCHEMA = ("topic string, `partition` int, `offset` bigint, ts timestamp, "
@@ -43,42 +41,14 @@ CATALOGUE_SCHEMA = (f"product_id bigint, product_name string, updated_at timesta
 CAPTCHA_TOPIC_SCHEMA = ("key binary, value binary, topic string, source_topic string, "
                         "source_partition int, source_offset bigint, ts timestamp")
 
-LATENESS = "1 day"
-
-
-REDELIVERY_HORIZON = "1 day"
-
-
-def distinct_stream(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop repeated deliveries of a record inside a streaming plan (before a
-    streaming aggregation), across micro-batches and restarts.
-
-    Records are stamped with their micro-batch's time of arrival, and a
-    record key is remembered for ``horizon`` of arrival time: redeliveries
-    within that horizon are dropped, and the state holds only the keys that
-    arrived within it. Arrival time never runs late, so records with old event
-    times are kept.
-    """
-    arrived = (records.withColumn("_arrival", F.current_timestamp())
-               .withWatermark("_arrival", horizon))
-    return arrived.dropDuplicatesWithinWatermark(RECORD_KEY).drop("_arrival")
-
-
-def undelivered(spark, batch: DataFrame, positions_table: str, batch_id: int) -> DataFrame:
-    """The records of a micro-batch not delivered before, one row per record.
+def distinct_stream(records: DataFrame) -> DataFrame:
+    """Each record of a stream once, however late and in whatever order copies arrive.
 
-    A topic delivers each partition in offset order, and a redelivery repeats
-    offsets below the position already committed. So the committed next offset
-    per topic partition, written by earlier batches, is all the state needed:
-    one row per partition, broadcast to the batch.
+    The state holds the key of every record read so far (topic, partition and
+    offset), spread over all state partitions. It has no time limit: any limit
+    would count a later redelivery again.
     """
-    committed = (read_batches(spark, positions_table, POSITIONS_SCHEMA)
-                 .where(F.col(BATCH_COLUMN) < batch_id)
-                 .groupBy("topic", "partition").agg(F.max("next_offset").alias("_committed")))
-    fresh = distinct_records(batch).join(
-        F.broadcast(committed), ["topic", "partition"], "left")
-    return fresh.where(F.col("_committed").isNull() | (F.col("offset") >= F.col("_committed"))) \
-        .drop("_committed")
+    return records.dropDuplicates(RECORD_KEY)
 
 
 def commit_positions(records: DataFrame, positions_table: str, batch_id: int) -> None:
@@ -87,23 +57,27 @@ def commit_positions(records: DataFrame, positions_table: str, batch_id: int) ->
         (F.max("offset") + 1).alias("next_offset")), positions_table, batch_id)
 
 
-def _has_progress(checkpoint: str) -> bool:
-    offsets = os.path.join(checkpoint, "offsets")
-    return os.path.isdir(offsets) and bool(os.listdir(offsets))
+def _has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a checkpoint on any storage has a finished micro-batch."""
+    jvm = spark.sparkContext._jvm
+    commits = jvm.org.apache.hadoop.fs.Path(checkpoint, "commits")
+    storage = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return storage.exists(commits) and any(
+        status.getPath().getName().isdigit() for status in storage.listStatus(commits))
 
 
 def ingest_decoded(records: DataFrame, decoded_table: str, rejected_table: str,
                    checkpoint: str, positions_table: str | None = None):
     """Decode the log continuously into a decoded-events table and a rejects table.
 
-    The committed position per topic partition (``positions_table``, by default
-    next to the checkpoint) filters out redelivered records.
+    The next offset per topic partition is kept in ``positions_table``, by default
+    next to the checkpoint.
     """
     positions = positions_table or f"{checkpoint.rstrip('/')}-positions"
     spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = undelivered(spark, batch, positions, batch_id).persist()
+        fresh = batch.persist()
         parsed = decode.parse_records(fresh).persist()
         write_batch(parsed.where(F.col("reason").isNull()).select(*decode.DECODED_COLUMNS),
                     decoded_table, batch_id)
@@ -113,7 +87,7 @@ def ingest_decoded(records: DataFrame, decoded_table: str, rejected_table: str,
         commit_positions(fresh, positions, batch_id)
         parsed.unpersist()
         fresh.unpersist()
-    return run_to_end(records.writeStream.foreachBatch(write), checkpoint)
+    return run_to_end(distinct_stream(records).writeStream.foreachBatch(write), checkpoint)
 
 
 def _audit_rows(batch: DataFrame) -> DataFrame:
@@ -132,11 +106,11 @@ def consumer_group_audit(records: DataFrame, audit_table: str, positions_table:
     spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = undelivered(spark, batch, positions_table, batch_id).persist()
+        fresh = batch.persist()
         write_batch(_audit_rows(fresh), audit_table, batch_id)
         commit_positions(fresh, positions_table, batch_id)
         fresh.unpersist()
-    return run_to_end(records.writeStream.foreachBatch(write), checkpoint)
+    return run_to_end(distinct_stream(records).writeStream.foreachBatch(write), checkpoint)
 
 
 def replay_consumer(records: DataFrame, audit_table: str, positions_table: str,
@@ -146,15 +120,15 @@ def replay_consumer(records: DataFrame, audit_table: str, positions_table: str,
     The start offset applies only when the checkpoint has no saved progress;
     a restart continues from its saved progress instead.
     """
-    source = records if _has_progress(checkpoint) else records.where(F.col("offset") >= start_offset)
+    source = records if _has_progress(records.sparkSession, checkpoint) else records.where(F.col("offset") >= start_offset)
     spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = undelivered(spark, batch, positions_table, batch_id).persist()
+        fresh = batch.persist()
         write_batch(_audit_rows(fresh), audit_table, batch_id)
         commit_positions(fresh, positions_table, batch_id)
         fresh.unpersist()
-    return run_to_end(source.writeStream.foreachBatch(write), checkpoint)
+    return run_to_end(distinct_stream(source).writeStream.foreachBatch(write), checkpoint)
 
 
 def committed_positions(spark, positions_table: str) -> DataFrame:
@@ -221,44 +195,15 @@ def captcha_status(records: DataFrame, status_table: str, checkpoint: str):
     return run_to_end(status.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-def _watermarked_views(records: DataFrame) -> DataFrame:
-    """Views with a watermark of one day on event time; repeated deliveries are
-    dropped with state that expires with the watermark."""
-    decoded = decode.decoded_rows(records.withWatermark("timestamp", LATENESS))
-    return (decoded.where(F.col("is_view"))
-            .dropDuplicates([*RECORD_KEY, "ts"]))
-
-
-DROPPED_SCHEMA = "batch_id bigint, rows_dropped bigint"
-
-
-def report_dropped_rows(query, report_table: str) -> None:
-    """Record, per micro-batch of a finished run, the rows its stateful
-    operators dropped as later than the watermark (from the query progress)."""
-    spark = SparkSession.getActiveSession()
-    rows = [(int(p["batchId"]),
-             int(sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))))
-            for p in query.recentProgress]
-    if rows:
-        spark.createDataFrame(rows, DROPPED_SCHEMA).write.mode("append").parquet(report_table)
-
-
-def read_dropped_rows(spark, report_table: str) -> DataFrame:
-    """Rows dropped as too late, per micro-batch (the last report for a batch wins)."""
-    return spark.read.schema(DROPPED_SCHEMA).parquet(report_table) \
-        .groupBy("batch_id").agg(F.max("rows_dropped").alias("rows_dropped"))
-
-
 def browser_activity(records: DataFrame, activity_table: str, checkpoint: str,
-                     size_seconds: int = 5, slide_seconds: int = 2,
-                     dropped_table: str | None = None):
-    """Per-browser hopping-window counts, accepting views up to one day late.
+                     size_seconds: int = 5, slide_seconds: int = 2):
+    """Per-browser hopping-window counts that take in views however late.
 
-    Window state is dropped once the watermark passes the window end; views
-    later than that are dropped, and their number per micro-batch is written
-    to ``dropped_table`` (by default next to the checkpoint).
+    Partitions can be days apart, so no common watermark could tell a late view
+    from one of a slower partition. Windows stay in the state store instead,
+    and no view is dropped.
     """
-    views = _watermarked_views(records).where(F.col("browser_hash").isNotNull())
+    views = decoded_stream(records).where(F.col("is_view") & F.col("browser_hash").isNotNull())
     counts = views.groupBy(
         "browser_hash", F.window("ts", f"{size_seconds} seconds", f"{slide_seconds} seconds")
         .alias("w")).agg(F.count("*").alias("view_count"))
@@ -267,14 +212,13 @@ def browser_activity(records: DataFrame, activity_table: str, checkpoint: str,
         write_batch(batch.select("browser_hash", F.col("w.start").alias("window_start"),
                                  F.col("w.end").alias("window_end"), "view_count"),
                     activity_table, batch_id)
-    query = run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    report_dropped_rows(query, dropped_table or f"{checkpoint.rstrip('/')}-dropped")
-    return query
+    return run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def _bucketed_first_views(records: DataFrame, bucket_seconds: int) -> DataFrame:
-    """One view per (product, browser, bucket), with the bucket as the event-time column."""
-    views = _watermarked_views(records)
+    """One view per (product, browser, bucket), however late it arrives.
+    Copies of a record fall into one bucket, so they need no check of their own."""
+    views = decode.decoded_rows(records).where(F.col("is_view"))
     bucketed = views.select(
         "topic", "partition", "offset", F.unix_micros("ts").alias("ts_us"),
         "product_id", "browser_hash", F.window("ts", f"{bucket_seconds} seconds").alias("bucket"))
@@ -283,7 +227,7 @@ def _bucketed_first_views(records: DataFrame, bucket_seconds: int) -> DataFrame:
 
 def deduped_views(records: DataFrame, deduped_table: str, checkpoint: str,
                   bucket_seconds: int = 5):
-    """Append one view per product, browser and bucket, accepting views one day late."""
+    """Append one view per product, browser and bucket."""
     kept = _bucketed_first_views(records, bucket_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -333,12 +277,12 @@ def captcha_topic(records: DataFrame, topic_folder: str, checkpoint: str,
     spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = undelivered(spark, batch, positions, batch_id).persist()
+        fresh = batch.persist()
         verifications = decode.decoded_rows(fresh, F.col("is_verification"))
         write_batch(captcha.captcha_topic_records(verifications), topic_folder, batch_id)
         commit_positions(fresh, positions, batch_id)
         fresh.unpersist()
-    return run_to_end(records.writeStream.foreachBatch(write), checkpoint)
+    return run_to_end(distinct_stream(records).writeStream.foreachBatch(write), checkpoint)
 
 
 __all__ = [

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import decode, products
-from .jobs import commit_positions, undelivered
-from .tables import read_previous_batch, run_to_end, write_batch
+from .jobs import commit_positions, distinct_stream
+from .tables import BATCH_COLUMN, read_batch, read_batches, run_to_end, write_batch
 
 SNAPSHOT_SCHEMA = "tick timestamp, product_id bigint, view_count bigint"
 TOTALS_SCHEMA = "product_id bigint, view_count bigint"
@@ -37,23 +37,27 @@ def product_count_snapshots(spark: SparkSession, records: DataFrame, snapshots_t
         f"{state_folder}/{n}" for n in ("totals", "pending", "clock", "positions"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = undelivered(spark, batch, positions_t, batch_id).persist()
+        batch = batch.persist()
         bounds = batch.select(F.unix_micros(F.min("timestamp")).alias("lo"),
                               F.unix_micros(F.max("timestamp")).alias("hi")).first()
         if bounds["hi"] is None:
             batch.unpersist()
             return
-        clock = read_previous_batch(spark, clock_t, CLOCK_SCHEMA, batch_id).first()
+        # The clock is written by every batch, also when no view is pending, so it
+        # names the batch that holds the current state.
+        clock = (read_batches(spark, clock_t, CLOCK_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)
+                 .orderBy(F.desc(BATCH_COLUMN)).first())
+        before = clock[BATCH_COLUMN] if clock else -1
         prev_last = clock["last_tick"] if clock else (bounds["lo"] // step) * step
         last = max(prev_last, (bounds["hi"] // step) * step)
         views = decode.decoded_rows(batch, F.col("is_view")).select("product_id", "ts")
-        combined = (read_previous_batch(spark, pending_t, PENDING_SCHEMA, batch_id)
+        combined = (read_batch(spark, pending_t, PENDING_SCHEMA, before)
                     .unionByName(products.view_buckets(views, interval_seconds))
                     .groupBy("product_id", "bucket").agg(F.sum("n").alias("n")))
         # Views whose first tick was already emitted count from the next tick on.
         first = prev_last + step
         placed = combined.withColumn("bucket", F.greatest(F.col("bucket"), F.lit(first)))
-        base = read_previous_batch(spark, totals_t, TOTALS_SCHEMA, batch_id).select(
+        base = read_batch(spark, totals_t, TOTALS_SCHEMA, before).select(
             "product_id", F.lit(first).cast("bigint").alias("bucket"), F.col("view_count").alias("n"))
         due = (placed.where(F.col("bucket") <= last).unionByName(base)
                .groupBy("product_id", "bucket").agg(F.sum("n").cast("bigint").alias("n"))
@@ -71,4 +75,4 @@ def product_count_snapshots(spark: SparkSession, records: DataFrame, snapshots_t
         due.unpersist()
         batch.unpersist()
 
-    return run_to_end(records.writeStream.foreachBatch(write), checkpoint)
+    return run_to_end(distinct_stream(records).writeStream.foreachBatch(write), checkpoint)

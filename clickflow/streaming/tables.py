@@ -74,24 +74,10 @@ def read_latest(spark: SparkSession, table: str, schema: str, keys: list[str]) -
 def run_to_end(stream_writer, checkpoint: str):
     """Run a stream writer over everything available now, then stop.
 
-    A new query fixes its number of state partitions from the session's
-    shuffle partitions, and keeps it in the checkpoint for every restart. For
-    a new checkpoint that number is capped at twice the cluster's cores, so a
-    small deployment does not run hundreds of nearly empty state-store tasks
-    per micro-batch. A larger configured number on a big cluster is kept.
+    A new query takes its number of state partitions from the session's shuffle
+    partitions and keeps it in the checkpoint, so set that for the cluster's full size.
     """
-    spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(key)
-    try:
-        cap = 2 * spark.sparkContext.defaultParallelism
-    except Exception:
-        cap = int(configured)
-    spark.conf.set(key, str(min(int(configured), cap)))
-    try:
-        query = (stream_writer.option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(key, configured)
+    query = (stream_writer.option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     return query

@@ -39,7 +39,7 @@ def test_hourly_merges_equal_the_latest_catalogue(spark, scratch):
 
 def test_merging_a_batch_twice_changes_nothing(spark):
     records = spark.createDataFrame(HISTORY, ENVELOPE_SCHEMA)
-    empty = spark.createDataFrame([], "product_id bigint, product_name string, updated_at timestamp")
+    empty = spark.createDataFrame([], catalogue.TABLE_SCHEMA)
     once = catalogue.merge_catalogue_batch(empty, records)
     twice = catalogue.merge_catalogue_batch(once, records)
     assert spark_rows(once)[1] == spark_rows(twice)[1]
@@ -53,3 +53,10 @@ def test_published_catalogue_reads_back(spark):
         [(r.key, r.value, r.topic, 0, i, BASE, 0) for i, r in enumerate(rows)], ENVELOPE_SCHEMA)
     assert sorted((r.product_id, r.product_name) for r in catalogue.catalogue_latest(back).collect()) \
         == sorted((r.product_id, r.product_name) for r in latest.collect())
+
+
+def test_merging_an_older_batch_again_changes_nothing(spark):
+    records = spark.createDataFrame(HISTORY, ENVELOPE_SCHEMA)
+    table = catalogue.merge_catalogue_batch(spark.createDataFrame([], catalogue.TABLE_SCHEMA), records)
+    first = records.orderBy("timestamp").limit(2)
+    assert spark_rows(catalogue.merge_catalogue_batch(table, first))[1] == spark_rows(table)[1]

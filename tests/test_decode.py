@@ -8,8 +8,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from brute import decode_value
+from clickflow.functions import payload
 from clickflow.operators import decode
 from clickflow.sources.topics import ENVELOPE_SCHEMA
 
@@ -98,3 +100,20 @@ def test_strict_decoding_fails_naming_a_record(spark):
         decode.strict_decode_log_records(log)
     clean = spark.createDataFrame(_rows(ODD_VALUES[:3]), ENVELOPE_SCHEMA)
     assert decode.strict_decode_log_records(clean).count() == 3
+
+
+def test_a_value_must_be_exactly_one_object(spark):
+    # Values made up for the test.
+    values = {'{"a":1}': True, ' {"a":1}\n': True, '{"a":1} junk}': False, '{"a":1}{"b":2}': False,
+              '{"a":1},{"b":2}': False, '[1]': False, 'null': False, '': False}
+    rows = spark.createDataFrame([(v,) for v in values], "v string")
+    got = rows.select("v", F.schema_of_variant(payload.one_json_value(F.col("v")))
+                      .startswith("OBJECT").alias("ok")).collect()
+    assert {r.v: bool(r.ok) for r in got} == values
+
+
+def test_identifiers_are_cut_not_rounded(spark):
+    values = {"7.9999999999999999999": 7, "-7.5": -7, '"7\\n"': None, '"7"': 7, "9007199254740993": 9007199254740993}
+    rows = spark.createDataFrame([(v,) for v in values], "v string")
+    got = rows.select("v", payload.json_integer(F.parse_json("v")).alias("n")).collect()
+    assert {r.v: r.n for r in got} == values

@@ -38,13 +38,3 @@ def test_results_support_set_operations(spark, small_tables, name):
     result = getattr(batch, name)(spark, small_tables)
     copy = spark.createDataFrame(result.toPandas(), result.schema)
     assert result.exceptAll(copy).count() == 0
-
-
-def test_only_small_scans_are_spread(spark, small_tables):
-    from clickflow.sources.topics import read_table, spread_small_scan
-    log = read_table(spark, small_tables, "log_records")
-    assert spread_small_scan(log, min_partitions=1) is log
-    spread = spread_small_scan(log, min_partitions=64)
-    assert spread.rdd.getNumPartitions() == 64
-    plan = _plan(spread)
-    assert "hashpartitioning(topic" in plan
