@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 
 from .words import Words, text_parts
 
+#: Words encoded at once: the tokenizer's own results take far more memory than the ids.
+ENCODED = 4096
 #: Words that a worker remembers, at most; beyond that it starts anew.
 REMEMBERED = 1_500_000
 
@@ -53,7 +55,9 @@ class WordTokenizer:
             new = np.union1d(new, np.flatnonzero(at == len(self._known)))
             if len(new):
                 raw = data.tobytes()
-                self._learn(hashes[new], [raw[words.start[i] : words.end[i]].decode() for i in first[new]])
+                for low in range(0, len(new), ENCODED):
+                    some = new[low : low + ENCODED]
+                    self._learn(hashes[some], [raw[words.start[i] : words.end[i]].decode() for i in first[some]])
                 at = np.searchsorted(self._known, hashes)
             length, begin = self._length[at][which], self._begin[at][which]
             until = np.cumsum(length)
