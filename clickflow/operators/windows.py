@@ -81,3 +81,29 @@ def deduped_product_view_counts(deduped: DataFrame) -> DataFrame:
     """All-time de-duplicated views per product."""
     return (deduped.where(F.col("product_id").isNotNull())
             .groupBy("product_id").agg(F.count("*").alias("view_count")))
+
+
+def browser_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each browser's visits: runs of views with less than ``gap_minutes`` between them.
+
+    Views are first summed up by second, so that a very active browser brings few rows
+    to the step that needs its times in order.
+    """
+    seconds = (views.where(F.col("browser_hash").isNotNull())
+               .groupBy("browser_hash", F.date_trunc("second", "ts").alias("_second"))
+               .agg(F.min("ts").alias("first"), F.max("ts").alias("last"),
+                    F.count("*").alias("n"), F.collect_set("product_id").alias("products")))
+    in_order = Window.partitionBy("browser_hash").orderBy("_second")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    opens = F.when(gap < gap_minutes * 60_000_000, 0).otherwise(1)
+    numbered = (seconds.withColumn("_opens", opens)
+                .withColumn("_session", F.sum("_opens").over(in_order)))
+    session = ["browser_hash", "_session"]
+    spans = numbered.groupBy(*session).agg(F.min("first").alias("session_start"),
+                                           F.max("last").alias("session_end"),
+                                           F.sum("n").alias("view_count"))
+    products = (numbered.select(*session, F.explode("products").alias("product_id")).distinct()
+                .groupBy(*session).agg(F.count("*").alias("product_count")))
+    return (spans.join(products, session, "left")
+            .select("browser_hash", "session_start", "session_end", "view_count",
+                    F.coalesce("product_count", F.lit(0).cast("bigint")).alias("product_count")))

@@ -66,3 +66,19 @@ FROM unique_views u LEFT JOIN catalogue_latest c USING (product_id)
 DEDUPED_PRODUCT_VIEW_COUNTS_SQL = "WITH " + _DEDUPED_CTE + """
 SELECT product_id, count(*) AS view_count FROM deduped WHERE product_id IS NOT NULL GROUP BY 1
 """
+
+BROWSER_SESSIONS_SQL = "WITH " + DECODED_CTE + """,
+marked AS (
+    SELECT *, coalesce(ts - lag(ts) OVER w >= INTERVAL 30 MINUTE, true) AS opens
+    FROM views WHERE browser_hash IS NOT NULL
+    WINDOW w AS (PARTITION BY browser_hash ORDER BY ts)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY browser_hash ORDER BY ts
+                                            ROWS UNBOUNDED PRECEDING) AS session
+    FROM marked
+)
+SELECT browser_hash, min(ts) AS session_start, max(ts) AS session_end,
+       count(*) AS view_count, count(DISTINCT product_id) AS product_count
+FROM numbered GROUP BY browser_hash, session
+"""

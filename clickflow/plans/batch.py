@@ -156,6 +156,10 @@ def browser_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.browser_activity(decode.view_events(_log(spark, tables_dir)))
 
 
+def browser_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return windows.browser_sessions(decode.view_events(_log(spark, tables_dir)))
+
+
 def browser_activity_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.browser_activity_updates(decode.view_events(_log(spark, tables_dir)))
 

@@ -37,6 +37,7 @@ CASES = {
     "counts_round_trip": (batch.counts_round_trip, products_sql.COUNTS_ROUND_TRIP_SQL),
     "browser_product_sequence": (batch.browser_product_sequence,
                                  products_sql.BROWSER_PRODUCT_SEQUENCE_SQL),
+    "browser_sessions": (batch.browser_sessions, windows_sql.BROWSER_SESSIONS_SQL),
     "browser_activity": (batch.browser_activity, windows_sql.BROWSER_ACTIVITY_SQL),
     "browser_activity_updates": (batch.browser_activity_updates,
                                  windows_sql.BROWSER_ACTIVITY_UPDATES_SQL),
