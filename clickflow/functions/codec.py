@@ -24,6 +24,14 @@ def int_to_bytes(value: int) -> Column:
     return F.unhex(F.lit(f"{value & 0xFFFFFFFF:08X}"))
 
 
+def bytes_to_int(col: Column | str) -> Column:
+    """4 big-endian bytes read back as a signed 32-bit integer; null for other lengths."""
+    c = F.col(col) if isinstance(col, str) else col
+    unsigned = F.conv(F.hex(c), 16, 10).cast("bigint")
+    return F.when(F.octet_length(c) == 4,
+                  (unsigned - F.when(unsigned >= 1 << 31, 1 << 32).otherwise(0)).cast("int"))
+
+
 def utf8_text(col: Column | str) -> Column:
     """Bytes decoded as UTF-8, each invalid byte replaced by U+FFFD."""
     c = F.col(col) if isinstance(col, str) else col

@@ -76,3 +76,19 @@ SELECT encode(browser_hash) AS key, unhex('00000001') AS value, 'captchaStream'
        topic AS source_topic, "partition" AS source_partition, "offset" AS source_offset, ts
 FROM verifications WHERE browser_hash IS NOT NULL
 """
+
+CAPTCHA_OUTCOMES_SQL = "WITH alerts AS (" + CAPTCHA_ALERTS_SQL + "), first_verified AS (" \
+    + VERIFIED_BROWSERS_SQL + "), " + DECODED_CTE + """
+SELECT a.browser_hash, a.ts AS alert_ts, f.ts AS verified_ts,
+       (epoch_us(f.ts) - epoch_us(a.ts)) // 1000 AS response_ms,
+       (SELECT count(*) FROM views v WHERE v.browser_hash = a.browser_hash
+          AND (v.ts, v.topic, v."partition", v."offset") > (a.ts, a.topic, a."partition", a."offset")
+          AND (f.ts IS NULL OR (v.ts, v.topic, v."partition", v."offset")
+                             < (f.ts, f.topic, f."partition", f."offset"))) AS views_meanwhile
+FROM alerts a LEFT JOIN first_verified f USING (browser_hash)
+"""
+
+CAPTCHA_LOOKUP_TABLE_SQL = "WITH " + DECODED_CTE + """
+SELECT browser_hash, 1 AS verified, max(ts) AS updated_at
+FROM verifications WHERE browser_hash IS NOT NULL GROUP BY browser_hash
+"""

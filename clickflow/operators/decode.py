@@ -67,6 +67,12 @@ def rejected_log_records(records: DataFrame) -> DataFrame:
     return distinct_records(rejects.select("topic", "partition", "offset", "ts", "value", "reason"))
 
 
+def write_decoded(records: DataFrame, events: str, rejects: str) -> None:
+    """Write the decoded events and the rejected records, with their reasons, to two new folders."""
+    decode_log_records(records).write.parquet(events)
+    rejected_log_records(records).write.parquet(rejects)
+
+
 def strict_decode_log_records(records: DataFrame) -> DataFrame:
     """Decoded events, but only when every record decodes.
 
@@ -130,6 +136,27 @@ def browser_events(records: DataFrame) -> DataFrame:
                                         "is_verification"))
 
 
+def browser_keyed_log(records: DataFrame, topics: str, partitions: int,
+                      topic: str = "logs-by-browser") -> DataFrame:
+    """Events of the listed topics (comma-separated) as records of one topic keyed by browser.
+
+    A browser's records lie in one partition, their offsets ascending in record
+    order. Offsets come from one sort of all records by time, spread over many
+    tasks, so no task holds a whole browser or partition. They have gaps.
+    """
+    chosen = records.where(F.col("topic").isin(topics.split(",")))
+    events = parse_records(chosen).where(F.col("reason").isNull() & F.col("browser_hash").isNotNull())
+    in_order = distinct_records(events.select("topic", "partition", "offset", "ts", "browser_hash", "value")
+                                ).orderBy("ts", "topic", "partition", "offset")
+    key = F.encode("browser_hash", "UTF-8")
+    return in_order.select(
+        key.alias("key"), "value", F.lit(topic).alias("topic"),
+        F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.col("ts").alias("timestamp"),
+        F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"))
+
+
 def field_filter(records: DataFrame, field: str, predicate) -> DataFrame:
     """Records whose payload is a JSON object with a top-level ``field`` whose text
     satisfies ``predicate`` (a function from Column to boolean Column).
@@ -161,6 +188,6 @@ def level_is_error(text: Column) -> Column:
 __all__ = [
     "RECORD_KEY", "parse_records", "decoded_rows", "decode_log_records",
     "rejected_log_records", "strict_decode_log_records", "reject_summary", "view_events",
-    "verification_events", "browser_events", "field_filter", "level_is_error",
+    "verification_events", "browser_events", "browser_keyed_log", "field_filter", "level_is_error",
     "UndecodableRecordsError",
 ]

@@ -13,18 +13,26 @@ columns):
 Rows of each key are cut into event-time slices. Each (key, slice) is folded
 on its own with ``applyInPandas``, and the per-slice states are merged in
 slice order per key. A group holds at most one slice of one key, or the
-slice states of one key. A fold without an associative merge cannot be
-split this way and is not supported.
+slice states of one key.
+
+A fold without an associative merge can't be split. ``fold_in_order`` takes
+any step function and passes each key's sorted rows through it one by one.
+The rows stream from Spark's sort, which can spill, so a hot key takes time
+but no more memory than others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from .running import DEFAULT_SLICE_SECONDS, time_slice
 
@@ -72,3 +80,39 @@ def fold_per_key(df: DataFrame, keys: list[str], order: list[str], fold: Fold,
         return pd.DataFrame(out)
 
     return partial.groupBy(*keys).applyInPandas(merge_slices, f"{key_schema}, {fold.state_schema}")
+
+
+#: Keys whose results are passed on together.
+KEYS_AT_ONCE = 1000
+
+
+def fold_in_order(df: DataFrame, keys: list[str], order: list[str], initial: Callable[[tuple], tuple],
+                  step: Callable[[tuple, dict, tuple], tuple], value_schema: str) -> DataFrame:
+    """One row per key: the key columns and the value after the key's last row.
+
+    ``initial(key)`` gives a key's first value and ``step(key, row, value)`` the
+    next one, with the row as a dict. A value is a tuple with the columns of
+    ``value_schema``, a DDL list.
+    """
+    schema = StructType([df.schema[k] for k in keys] + StructType.fromDDL(value_schema).fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def table(done: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, row)) for row in done],
+                                          arrow_schema)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        done = []
+        for key, same in groupby(rows, lambda row: tuple(row[k] for k in keys)):
+            value = initial(key)
+            for row in same:
+                value = step(key, row, value)
+            done.append(key + value)
+            if len(done) == KEYS_AT_ONCE:
+                yield table(done)
+                done = []
+        yield table(done)
+
+    return (df.repartition(*keys).sortWithinPartitions(*keys, *order)
+            .mapInArrow(fold, schema))

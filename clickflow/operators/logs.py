@@ -4,7 +4,7 @@ lag, late arrivals and exported failed-login batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codec import time_of_day, utf8_text
@@ -66,22 +66,29 @@ def resume_from_commits(records: DataFrame, commits: DataFrame, group_id: str) -
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """How far each group's latest commit trails the end of each partition.
 
-    Record keys are read and de-duplicated once; the partition ends and the
-    per-group counts of records at or after the position both come from them.
+    Committed positions cut each partition into ranges. Every record is counted
+    once, in its range, and the counts are then summed from the end of the
+    partition back to each position, however many groups read it.
     """
     positions = group_positions(commits)
+    partition = ["topic", "partition"]
+    marks = positions.groupBy(*partition).agg(F.collect_set("position").alias("marks"))
     keys = distinct_records(records.select("topic", "partition", "offset"))
-    ends = keys.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    # One row per group and topic partition: bounded by the partition count.
-    behind = (keys.join(F.broadcast(positions.select("group_id", "topic", "partition", "position")),
-                        ["topic", "partition"])
-              .where(F.col("offset") >= F.col("position"))
-              .groupBy("group_id", "topic", "partition").agg(F.count("*").alias("record_lag")))
-    lag = (positions.join(ends, ["topic", "partition"], "left")
-           .join(behind, ["group_id", "topic", "partition"], "left"))
-    return lag.select("group_id", "topic", "partition", "position", "last_commit_time",
-                      "end_offset", (F.col("end_offset") - F.col("position")).alias("offset_lag"),
-                      F.coalesce(F.col("record_lag"), F.lit(0).cast("bigint")).alias("record_lag"))
+    # The greatest committed position at or before the record.
+    reached = F.array_max(F.filter("marks", lambda mark: mark <= F.col("offset")))
+    ranges = (keys.join(marks, partition).groupBy(*partition, reached.alias("position"))
+              .agg(F.count("*").alias("n"), F.max("offset").alias("last")))
+    starts = positions.select(*partition, "position", F.lit(0).cast("bigint").alias("n"),
+                              F.lit(None).cast("bigint").alias("last"))
+    per_position = (ranges.unionByName(starts).groupBy(*partition, "position")
+                    .agg(F.sum("n").alias("n"), F.max("last").alias("last")))
+    whole = Window.partitionBy(*partition)
+    behind = per_position.select(
+        *partition, "position", F.sum("n").over(whole.orderBy(F.desc("position"))).alias("record_lag"),
+        (F.max("last").over(whole) + 1).alias("end_offset"))
+    return positions.join(behind, [*partition, "position"]).select(
+        "group_id", *partition, "position", "last_commit_time", "end_offset",
+        (F.col("end_offset") - F.col("position")).alias("offset_lag"), "record_lag")
 
 
 def late_log_records(records: DataFrame, allowance_ms: int = ONE_DAY_MS) -> DataFrame:

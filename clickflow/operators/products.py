@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codec import bytes_to_long, long_to_bytes
+from .folds import fold_in_order
 from .running import Measure, running_aggregates
 
 COUNTER_TOPIC = "counter_topic"
@@ -34,6 +35,29 @@ def product_view_count_changelog(views: DataFrame) -> DataFrame:
     return counted.select("product_id", "topic", "partition", "offset", "ts", "view_count")
 
 
+def _no_views(product: tuple) -> tuple:
+    return 0, 0, 0, 0, None
+
+
+def _next_view(product: tuple, view: dict, so_far: tuple) -> tuple:
+    views, runs, longest, current, browser = so_far
+    if views and view["browser_hash"] == browser:
+        current += 1
+    else:
+        runs, current = runs + 1, 1
+    return views + 1, runs, max(longest, current), current, view["browser_hash"]
+
+
+def product_view_runs(views: DataFrame) -> DataFrame:
+    """Per product, its views, its runs of consecutive views by one browser, and the longest run."""
+    folded = fold_in_order(
+        views.where(F.col("product_id").isNotNull())
+             .select("product_id", "ts", "topic", "partition", "offset", "browser_hash"),
+        ["product_id"], RECORD_ORDER, _no_views, _next_view,
+        "view_count long, run_count long, longest_run long, current_run long, last_browser string")
+    return folded.select("product_id", "view_count", "run_count", "longest_run")
+
+
 def named_product_counts(counts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Counts labelled with the current catalogue name; every counted product stays.
 

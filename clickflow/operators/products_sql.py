@@ -77,6 +77,20 @@ SELECT unhex(lpad(hex(product_id), 16, '0')) AS key, unhex(lpad(hex(view_count),
 FROM snapshots
 """
 
+PRODUCT_VIEW_RUNS_SQL = "WITH " + DECODED_CTE + """,
+marked AS (
+    SELECT *, row_number() OVER w AS n,
+           row_number() OVER w = 1 OR browser_hash IS DISTINCT FROM lag(browser_hash) OVER w AS starts
+    FROM views WHERE product_id IS NOT NULL
+    WINDOW w AS (PARTITION BY product_id ORDER BY ts, topic, "partition", "offset")
+),
+numbered AS (SELECT *, count_if(starts) OVER (PARTITION BY product_id ORDER BY n) AS run FROM marked),
+runs AS (SELECT product_id, run, count(*) AS size FROM numbered GROUP BY ALL)
+SELECT product_id, CAST(sum(size) AS BIGINT) AS view_count, count(*) AS run_count,
+       max(size) AS longest_run
+FROM runs GROUP BY product_id
+"""
+
 COUNTS_ROUND_TRIP_SQL = PRODUCT_COUNT_SNAPSHOTS_SQL
 
 BROWSER_PRODUCT_SEQUENCE_SQL = "WITH " + DECODED_CTE + """

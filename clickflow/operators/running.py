@@ -13,8 +13,9 @@ event-time slices:
 
 The in-slice result feeds both the slice totals and the final join, so it is
 checkpointed once into the session's checkpoint folder: the input (often a
-parsed and de-duplicated log) is computed a single time, and the checkpoint
-keeps its partitioning on (key, slice), so neither branch shuffles it again.
+parsed and de-duplicated log) is computed a single time. Slices are wide, so
+most keys have few of them and the prefix table is far smaller than the input.
+Adaptive execution can then send it to the checkpointed rows, which stay put.
 
 Each sort handles at most one slice of one key or the slice totals of one
 key, so the work per task is bounded by the slice width and the time span,
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
-DEFAULT_SLICE_SECONDS = 10
+DEFAULT_SLICE_SECONDS = 3600
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,6 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[Column | str]
     )
     checkpoint_root(df.sparkSession)
     windowed = windowed.checkpoint(eager=True)
-    # Same partitioning as the window above, so this aggregate adds no shuffle.
     totals = windowed.groupBy(*slice_keys).agg(
         *[F.max(f"_tot_{m.name}").alias(f"_tot_{m.name}") for m in measures])
     earlier = (Window.partitionBy(*keys).orderBy("_slice")
@@ -98,8 +98,6 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[Column | str]
         *[_agg(m.kind, F.col(f"_tot_{m.name}")).over(earlier).alias(f"_before_{m.name}")
           for m in measures],
     )
-    # A plain equi-join on the slice keys: the windowed side is already
-    # partitioned on them, so only the small prefix table moves.
     joined = windowed.join(bases, slice_keys, "inner")
     return joined.select(
         *df.columns,

@@ -24,10 +24,20 @@ def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PRODUCT_RECORDS)
 
 
+def _written(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
+    """Records written to a new topic folder and read back."""
+    folder = run_folder(spark, name)
+    write_topic(records, folder)
+    return spark.read.parquet(folder)
+
+
 # Decoding and extraction
 
 def decode_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.decode_log_records(_log(spark, tables_dir))
+    """Writes events and rejects to two tables in a new folder and returns the events."""
+    folder = run_folder(spark, "decoded-log")
+    decode.write_decoded(_log(spark, tables_dir), f"{folder}/events", f"{folder}/rejects")
+    return spark.read.parquet(f"{folder}/events")
 
 
 def rejected_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +61,12 @@ def verification_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.verification_events(_log(spark, tables_dir))
 
 
+def browser_keyed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the events of both log topics, keyed by browser, to a new topic folder and returns them."""
+    keyed = decode.browser_keyed_log(_log(spark, tables_dir), "logs,logs-eu", partitions=64)
+    return _written(spark, keyed, "logs-by-browser")
+
+
 def field_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error-level records: payload field ``level`` equal to ``ERROR``."""
     return decode.field_filter(_log(spark, tables_dir), "level", decode.level_is_error)
@@ -97,9 +113,7 @@ def catalogue_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the keyed catalogue records to a new topic folder and returns them."""
     records = catalogue.publish_catalogue(catalogue.catalogue_latest(_products(spark, tables_dir)))
-    folder = run_folder(spark, "products-topic")
-    write_topic(records, folder)
-    return spark.read.parquet(folder)
+    return _written(spark, records, "products-topic")
 
 
 def catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +128,11 @@ def product_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_view_counts(decode.view_events(_log(spark, tables_dir)))
 
 
+def keyed_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive views by one browser, as a fold over each product's views."""
+    return products.product_view_runs(decode.view_events(_log(spark, tables_dir)))
+
+
 def product_view_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_view_count_changelog(decode.view_events(_log(spark, tables_dir)))
 
@@ -136,14 +155,14 @@ def product_count_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def counter_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return products.counter_topic_records(product_count_snapshots(spark, tables_dir))
+    """Writes the snapshots to a new counter topic folder and returns its records."""
+    records = products.counter_topic_records(product_count_snapshots(spark, tables_dir))
+    return _written(spark, records, "counter-topic")
 
 
 def counts_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the counter topic to a new folder, then reads it back as counts."""
-    folder = run_folder(spark, "counter-topic")
-    write_topic(counter_topic_records(spark, tables_dir), folder)
-    return products.counts_from_counter_topic(spark.read.parquet(folder))
+    """Reads the written counter topic back as counts."""
+    return products.counts_from_counter_topic(counter_topic_records(spark, tables_dir))
 
 
 def browser_product_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,4 +232,14 @@ def captcha_alerts_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def captcha_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return captcha.captcha_topic_records(decode.verification_events(_log(spark, tables_dir)))
+    """Writes the verifications to a new captcha topic folder and returns its records."""
+    records = captcha.captcha_topic_records(decode.verification_events(_log(spark, tables_dir)))
+    return _written(spark, records, "captcha-topic")
+
+
+def captcha_lookup_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return captcha.captcha_lookup_table(captcha_topic_records(spark, tables_dir))
+
+
+def captcha_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return captcha.captcha_outcomes(decode.browser_events(_log(spark, tables_dir)))

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ENVELOPE_SCHEMA = (
     "key binary, value binary, topic string, `partition` int, `offset` bigint, "
@@ -43,15 +42,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
     Apply it after narrowing projections and filters, so the shuffle that
     de-duplicates carries as few bytes as possible; copies are identical, so
-    they pass or fail any row filter together. Written as a grouping on the
-    record key (any copy's values), which keeps the result usable in set
-    operations such as ``exceptAll``.
+    they pass or fail any row filter together. Whole rows are compared: that
+    takes hash aggregation alone, where a grouping on the record key would
+    sort the log to carry text along.
     """
-    others = [c for c in records.columns if c not in RECORD_KEY]
-    if not others:
-        return records.distinct()
-    kept = records.groupBy(*RECORD_KEY).agg(*[F.any_value(c).alias(c) for c in others])
-    return kept.select(*records.columns)
+    return records.distinct()
 
 
 def read_topic_stream(spark: SparkSession, path: str, file_glob: str | None = None,

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clickflow.functions.codec import bytes_to_long, int_to_bytes, long_to_bytes, time_of_day, utf8_text
+from clickflow.functions.codec import (bytes_to_int, bytes_to_long, int_to_bytes, long_to_bytes,
+                                       time_of_day, utf8_text)
 
 EXTREMES = [0, 1, -1, 42, -(1 << 63), (1 << 63) - 1, 1 << 40]
 
@@ -53,3 +54,10 @@ def test_time_of_day_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after == "00:00:10.05"
+
+
+def test_four_bytes_read_back_as_a_signed_integer(spark):
+    values = [0, 1, -1, 2**31 - 1, -2**31]
+    rows = [(v.to_bytes(4, "big", signed=True),) for v in values] + [(b"\0",), (None,)]
+    got = spark.createDataFrame(rows, "b binary").select(bytes_to_int("b")).collect()
+    assert [r[0] for r in got] == values + [None, None]

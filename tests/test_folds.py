@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from clickflow.operators.folds import Fold, fold_per_key
+from clickflow.operators.folds import Fold, fold_in_order, fold_per_key
 
 
 def longest_run_fold() -> Fold:
@@ -57,3 +57,14 @@ def test_fold_matches_a_sequential_fold(spark):
         ordered = [r[3] for r in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))]
         want = fold.aggregate(fold.initial(), {"v": ordered})
         assert {f: got[key][f] for f in want} == want, key
+
+
+def test_any_step_folds_rows_in_order(spark):
+    rows = [(i % 3, i, 2**60 + i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, seq long, v long").repartition(7)
+    got = fold_in_order(df, ["k"], ["seq"], lambda key: (key[0],),
+                        lambda key, row, value: ((3 * value[0] + row["v"]) % (2**62 - 1),), "total long")
+    want = {0: 0, 1: 1, 2: 2}
+    for k, _, v in rows:
+        want[k] = (3 * want[k] + v) % (2**62 - 1)
+    assert {r.k: r.total for r in got.collect()} == want

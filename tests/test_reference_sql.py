@@ -58,6 +58,9 @@ CASES = {
     "captcha_alerts": (batch.captcha_alerts, captcha_sql.CAPTCHA_ALERTS_SQL),
     "captcha_alerts_latest": (batch.captcha_alerts_latest, captcha_sql.CAPTCHA_ALERTS_LATEST_SQL),
     "captcha_topic_records": (batch.captcha_topic_records, captcha_sql.CAPTCHA_TOPIC_RECORDS_SQL),
+    "captcha_lookup_table": (batch.captcha_lookup_table, captcha_sql.CAPTCHA_LOOKUP_TABLE_SQL),
+    "captcha_outcomes": (batch.captcha_outcomes, captcha_sql.CAPTCHA_OUTCOMES_SQL),
+    "keyed_fold": (batch.keyed_fold, products_sql.PRODUCT_VIEW_RUNS_SQL),
 }
 
 
