@@ -5,6 +5,7 @@ captcha topic.
 Every job takes a streaming DataFrame of topic records (see
 ``sources.topics.read_topic_stream``), the folders of its output tables and
 its checkpoint folder, and runs until the input available now is consumed.
+With a trigger, such as ``processingTime="10 seconds"``, it keeps running instead.
 Stopping and restarting a job on the same checkpoint continues where it
 left off.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.codec import time_of_day, utf8_text
 from ..operators import captcha, catalogue, decode, products
 from ..sources.topics import RECORD_KEY
-from .tables import (DELETED_COLUMN, read_batches, read_previous_batch, run_to_end,
+from .tables import (DELETED_COLUMN, read_batches, read_previous_batch, run_stream,
                      write_batch)
 
 DECODED_SCHEMA = ("topic string, `partition` int, `offset` bigint, ts timestamp, "
@@ -67,7 +68,7 @@ def _has_progress(spark: SparkSession, checkpoint: str) -> bool:
 
 
 def ingest_decoded(records: DataFrame, decoded_table: str, rejected_table: str,
-                   checkpoint: str, positions_table: str | None = None):
+                   checkpoint: str, positions_table: str | None = None, **trigger):
     """Decode the log continuously into a decoded-events table and a rejects table.
 
     The next offset per topic partition is kept in ``positions_table``, by default
@@ -87,7 +88,7 @@ def ingest_decoded(records: DataFrame, decoded_table: str, rejected_table: str,
         commit_positions(fresh, positions, batch_id)
         parsed.unpersist()
         fresh.unpersist()
-    return run_to_end(distinct_stream(records).writeStream.foreachBatch(write), checkpoint)
+    return run_stream(distinct_stream(records).writeStream.foreachBatch(write), checkpoint, **trigger)
 
 
 def _audit_rows(batch: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def _audit_rows(batch: DataFrame) -> DataFrame:
 
 
 def consumer_group_audit(records: DataFrame, audit_table: str, positions_table: str,
-                         checkpoint: str):
+                         checkpoint: str, **trigger):
     """Audit every record once and commit the next offset per partition each batch.
 
     Source progress is saved in the checkpoint, so a restart resumes from the
@@ -110,11 +111,11 @@ def consumer_group_audit(records: DataFrame, audit_table: str, positions_table:
         write_batch(_audit_rows(fresh), audit_table, batch_id)
         commit_positions(fresh, positions_table, batch_id)
         fresh.unpersist()
-    return run_to_end(distinct_stream(records).writeStream.foreachBatch(write), checkpoint)
+    return run_stream(distinct_stream(records).writeStream.foreachBatch(write), checkpoint, **trigger)
 
 
 def replay_consumer(records: DataFrame, audit_table: str, positions_table: str,
-                    checkpoint: str, start_offset: int = 2):
+                    checkpoint: str, start_offset: int = 2, **trigger):
     """Like the audit consumer, but a new run starts every partition at ``start_offset``.
 
     The start offset applies only when the checkpoint has no saved progress;
@@ -128,7 +129,7 @@ def replay_consumer(records: DataFrame, audit_table: str, positions_table: str,
         write_batch(_audit_rows(fresh), audit_table, batch_id)
         commit_positions(fresh, positions_table, batch_id)
         fresh.unpersist()
-    return run_to_end(distinct_stream(source).writeStream.foreachBatch(write), checkpoint)
+    return run_stream(distinct_stream(source).writeStream.foreachBatch(write), checkpoint, **trigger)
 
 
 def committed_positions(spark, positions_table: str) -> DataFrame:
@@ -142,18 +143,18 @@ def decoded_stream(records: DataFrame) -> DataFrame:
     return decode.decoded_rows(distinct_stream(records))
 
 
-def product_view_counts(records: DataFrame, counts_table: str, checkpoint: str):
+def product_view_counts(records: DataFrame, counts_table: str, checkpoint: str, **trigger):
     """Keep an all-time view count per product; each batch upserts the changed counts."""
     views = decoded_stream(records).where(F.col("is_view") & F.col("product_id").isNotNull())
     counts = views.groupBy("product_id").agg(F.count("*").alias("view_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, counts_table, batch_id)
-    return run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, **trigger)
 
 
 def named_product_counts(records: DataFrame, catalogue_path: str, catalogue_glob: str | None,
-                         counts_table: str, named_table: str, checkpoint: str, spark):
+                         counts_table: str, named_table: str, checkpoint: str, spark, **trigger):
     """Labelled product counts, with the catalogue re-read every micro-batch.
 
     Each batch upserts its changed counts into the counts table and writes a
@@ -176,10 +177,10 @@ def named_product_counts(records: DataFrame, catalogue_path: str, catalogue_glob
                       .join(batch.select("product_id"), "product_id", "left_anti")
                       .unionByName(batch.select("product_id", "view_count")))
         write_batch(products.named_product_counts(all_counts, current), named_table, batch_id)
-    return run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, **trigger)
 
 
-def captcha_status(records: DataFrame, status_table: str, checkpoint: str):
+def captcha_status(records: DataFrame, status_table: str, checkpoint: str, **trigger):
     """Keep each browser's captcha status; each batch upserts the changed browsers."""
     events = decoded_stream(records).where(
         (F.col("is_view") | F.col("is_verification")) & F.col("browser_hash").isNotNull())
@@ -192,11 +193,11 @@ def captcha_status(records: DataFrame, status_table: str, checkpoint: str):
             "browser_hash", "view_count", "verified",
             F.when(F.col("verified"), F.lit(0).cast("bigint"))
             .otherwise(F.col("view_count")).alias("status")), status_table, batch_id)
-    return run_to_end(status.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run_stream(status.writeStream.outputMode("update").foreachBatch(write), checkpoint, **trigger)
 
 
 def browser_activity(records: DataFrame, activity_table: str, checkpoint: str,
-                     size_seconds: int = 5, slide_seconds: int = 2):
+                     size_seconds: int = 5, slide_seconds: int = 2, **trigger):
     """Per-browser hopping-window counts that take in views however late.
 
     Partitions can be days apart, so no common watermark could tell a late view
@@ -212,7 +213,7 @@ def browser_activity(records: DataFrame, activity_table: str, checkpoint: str,
         write_batch(batch.select("browser_hash", F.col("w.start").alias("window_start"),
                                  F.col("w.end").alias("window_end"), "view_count"),
                     activity_table, batch_id)
-    return run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, **trigger)
 
 
 def _bucketed_first_views(records: DataFrame, bucket_seconds: int) -> DataFrame:
@@ -226,7 +227,7 @@ def _bucketed_first_views(records: DataFrame, bucket_seconds: int) -> DataFrame:
 
 
 def deduped_views(records: DataFrame, deduped_table: str, checkpoint: str,
-                  bucket_seconds: int = 5):
+                  bucket_seconds: int = 5, **trigger):
     """Append one view per product, browser and bucket."""
     kept = _bucketed_first_views(records, bucket_seconds)
 
@@ -235,11 +236,11 @@ def deduped_views(records: DataFrame, deduped_table: str, checkpoint: str,
                                  F.timestamp_micros("ts_us").alias("ts"), "product_id",
                                  "browser_hash", F.col("bucket.start").alias("bucket_start")),
                     deduped_table, batch_id)
-    return run_to_end(kept.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    return run_stream(kept.writeStream.outputMode("append").foreachBatch(write), checkpoint, **trigger)
 
 
 def unique_product_views(records: DataFrame, unique_table: str, checkpoint: str,
-                         bucket_seconds: int = 5, window_seconds: int = 15):
+                         bucket_seconds: int = 5, window_seconds: int = 15, **trigger):
     """De-duplicate views per bucket, then count them per product and window."""
     kept = _bucketed_first_views(records, bucket_seconds)
     counts = kept.groupBy("product_id", F.window("bucket", f"{window_seconds} seconds").alias("w")) \
@@ -249,10 +250,10 @@ def unique_product_views(records: DataFrame, unique_table: str, checkpoint: str,
         write_batch(batch.select("product_id", F.col("w.start").alias("window_start"),
                                  F.col("w.end").alias("window_end"), "view_count"),
                     unique_table, batch_id)
-    return run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, **trigger)
 
 
-def catalogue_table(product_records: DataFrame, table: str, checkpoint: str):
+def catalogue_table(product_records: DataFrame, table: str, checkpoint: str, **trigger):
     """Keep the product table current from the catalogue topic.
 
     The state keeps, per product, the latest record by (timestamp, partition,
@@ -267,11 +268,11 @@ def catalogue_table(product_records: DataFrame, table: str, checkpoint: str):
                                  F.col("r.updated_at").alias("updated_at"),
                                  F.col("r.product_name").isNull().alias(DELETED_COLUMN)),
                     table, batch_id)
-    return run_to_end(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run_stream(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint, **trigger)
 
 
 def captcha_topic(records: DataFrame, topic_folder: str, checkpoint: str,
-                  positions_table: str | None = None):
+                  positions_table: str | None = None, **trigger):
     """Publish each verification to the captcha topic folder, exactly once."""
     positions = positions_table or f"{checkpoint.rstrip('/')}-positions"
     spark = records.sparkSession
@@ -282,7 +283,7 @@ def captcha_topic(records: DataFrame, topic_folder: str, checkpoint: str,
         write_batch(captcha.captcha_topic_records(verifications), topic_folder, batch_id)
         commit_positions(fresh, positions, batch_id)
         fresh.unpersist()
-    return run_to_end(distinct_stream(records).writeStream.foreachBatch(write), checkpoint)
+    return run_stream(distinct_stream(records).writeStream.foreachBatch(write), checkpoint, **trigger)
 
 
 __all__ = [

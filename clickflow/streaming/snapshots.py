@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators import decode, products
 from .jobs import commit_positions, distinct_stream
-from .tables import BATCH_COLUMN, read_batch, read_batches, run_to_end, write_batch
+from .tables import BATCH_COLUMN, read_batch, read_batches, run_stream, write_batch
 
 SNAPSHOT_SCHEMA = "tick timestamp, product_id bigint, view_count bigint"
 TOTALS_SCHEMA = "product_id bigint, view_count bigint"
@@ -30,7 +30,7 @@ CLOCK_SCHEMA = "last_tick bigint"
 
 
 def product_count_snapshots(spark: SparkSession, records: DataFrame, snapshots_table: str,
-                            state_folder: str, checkpoint: str, interval_seconds: int = 5):
+                            state_folder: str, checkpoint: str, interval_seconds: int = 5, **trigger):
     """Emit every product's cumulative count at each tick the stream's time passes."""
     step = interval_seconds * 1_000_000
     totals_t, pending_t, clock_t, positions_t = (
@@ -75,4 +75,4 @@ def product_count_snapshots(spark: SparkSession, records: DataFrame, snapshots_t
         due.unpersist()
         batch.unpersist()
 
-    return run_to_end(distinct_stream(records).writeStream.foreachBatch(write), checkpoint)
+    return run_stream(distinct_stream(records).writeStream.foreachBatch(write), checkpoint, **trigger)

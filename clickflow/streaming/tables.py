@@ -71,13 +71,16 @@ def read_latest(spark: SparkSession, table: str, schema: str, keys: list[str]) -
     return out
 
 
-def run_to_end(stream_writer, checkpoint: str):
-    """Run a stream writer over everything available now, then stop.
+def run_stream(stream_writer, checkpoint: str, **trigger):
+    """Start a stream writer. Without a trigger it takes everything available now,
+    and its end is awaited; with one (the arguments of ``DataStreamWriter.trigger``)
+    the running query is returned at once.
 
     A new query takes its number of state partitions from the session's shuffle
     partitions and keeps it in the checkpoint, so set that for the cluster's full size.
     """
     query = (stream_writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+             .trigger(**(trigger or {"availableNow": True})).start())
+    if not trigger:
+        query.awaitTermination()
     return query
