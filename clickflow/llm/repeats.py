@@ -11,8 +11,9 @@ depend on its words alone, equal passages are cut alike wherever they stand.
 3. Where a factor ends, the next block differs from all others but shares its leading phrase with
    some: its windows are looked up one by one, as a repeat may straddle the boundary.
 
-Both lookups count with partial sums, so a passage in a third of all documents costs its tasks no
-more than any other. Phrases, blocks and windows are compared by 64-bit hashes; blocks and windows
+Both lookups count with partial sums, and the counts are written before rows are joined with them: Spark
+splits a join's skewed partitions only if nothing but a shuffle comes before it. So a passage in a third of
+all documents costs its tasks no more than any other. Phrases, blocks and windows are compared by 64-bit hashes; blocks and windows
 together with the phrase that leads them.
 """
 
@@ -90,7 +91,7 @@ def repeated_windows(documents: DataFrame, window: int) -> DataFrame:
             yield _table(phrase=phrase[some], block=run_hashes(words.hash, low, low + length + window - 1), **{k: v[some] for k, v in block.items()})
 
     found = documents.mapInArrow(blocks, "phrase long, block long, _row long, low long, high long, place long").checkpoint()
-    index = found.groupBy("phrase", "block").agg(F.count("*").alias("n"), F.min("place").alias("hash"))
+    index = found.groupBy("phrase", "block").agg(F.count("*").alias("n"), F.min("place").alias("hash")).checkpoint()
     factors = found.join(index.where("n > 1"), ["phrase", "block"]).select("_row", "low", "high")
 
     # One block of each kind under a phrase that leads several kinds.
@@ -107,7 +108,7 @@ def repeated_windows(documents: DataFrame, window: int) -> DataFrame:
             yield _table(phrase=phrase[of], words=run_hashes(words.hash, low, low + window), _row=block["_row"][of], low=block["low"][of] + step)
 
     single = documents.mapInArrow(windows, "phrase long, words long, _row long, low long").checkpoint()
-    again = single.groupBy("phrase", "words").agg(F.count("*").alias("n")).where("n > 1")
+    again = single.groupBy("phrase", "words").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     return factors.union(single.join(again, ["phrase", "words"]).select("_row", "low", F.col("low") + 1))
 
 
