@@ -16,6 +16,8 @@ from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch_id"
 DELETED_COLUMN = "_deleted"
+# Batches from one full copy of a table to the next, for tables that the job itself reads back.
+FULL_EVERY = 20
 
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
@@ -59,10 +61,20 @@ def read_last_batch(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return read_previous_batch(spark, table, schema, 1 << 62)
 
 
-def read_latest(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
-    """An upsert table: per key, the row of the latest batch, unless deleted."""
+def read_latest(spark: SparkSession, table: str, schema: str, keys: list[str],
+                before: int | None = None) -> DataFrame:
+    """An upsert table: per key, the row of the latest batch, unless deleted.
+
+    ``before`` gives a table kept by ``write_changes`` as it stood before that
+    batch, from the latest full copy and the changes since.
+    """
     rows = read_batches(spark, table, schema)
+    if before is not None:
+        full = max(0, before - 1) // FULL_EVERY * FULL_EVERY
+        rows = rows.where((F.col(BATCH_COLUMN) >= full) & (F.col(BATCH_COLUMN) < before))
     values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
+    if not values:
+        return rows.select(*keys).distinct()
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
     out = latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
@@ -71,6 +83,16 @@ def read_latest(spark: SparkSession, table: str, schema: str, keys: list[str]) -
     return out
 
 
+def write_changes(changed: DataFrame, table: str, schema: str, keys: list[str],
+                  batch_id: int) -> None:
+    """Write the rows that a batch changed and, every ``FULL_EVERY`` batches, all others
+    too, so that reading the table back never takes more than that many batches."""
+    if batch_id and batch_id % FULL_EVERY == 0:
+        earlier = read_latest(changed.sparkSession, table, schema, keys, before=batch_id)
+        changed = changed.unionByName(earlier.join(changed.select(*keys), keys, "left_anti"))
+    write_batch(changed, table, batch_id)
+
+
 def run_stream(stream_writer, checkpoint: str, **trigger):
     """Start a stream writer. Without a trigger it takes everything available now,
     and its end is awaited; with one (the arguments of ``DataStreamWriter.trigger``)
