@@ -116,18 +116,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
     columns of these names. Texts that are null or have no letter get UNKNOWN, 0 and false.
     """
     kept = [c for c in documents.columns if c not in ("lang_pred", "score", "accepted")]
-    packed = documents.select(F.struct(*kept).alias("_doc"), F.when(F.col(text_column).rlike(r"\p{L}"), F.col(text_column)).alias("_text"))
+    at = documents.columns.index(text_column)
+    packed = documents.select(F.struct(*documents.columns).alias("_doc"), F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("_letter"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, scores = [], []
-            for row, end, data, offsets in text_parts(batch.column("_text")):
+            for row, end, data, offsets in text_parts(batch.column("_doc").field(at)):
                 for low in range(0, end - row, 512):
                     some = offsets[low : low + 513]
                     p = model.probabilities(_counts(data[some[0] : some[-1]], some - some[0]))
                     found.append(p.argmax(axis=1))
                     scores.append(p.max(axis=1))
-            none = batch.column("_text").is_null()
+            none = pc.invert(batch.column("_letter"))
             lang = pa.array(model.languages).take(pa.array(np.concatenate([*found, np.zeros(0, np.int64)])))
             score = pc.if_else(none, 0.0, pa.array(np.concatenate([*scores, np.zeros(0)]).astype(float)))
             yield pa.RecordBatch.from_arrays([batch.column("_doc"), pc.if_else(none, UNKNOWN, lang), score], ["_doc", "lang_pred", "score"])

@@ -122,7 +122,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
     each other.
     """
     kept = [c for c in documents.columns if c not in ("n_words", "n_removed")]
-    keyed = documents.select(row_key(id_column, text_column).alias("_row"), F.col(text_column).alias("_text"), F.struct(*kept).alias("_doc"))
+    keyed = documents.select(row_key(id_column, text_column).alias("_row"), F.col(text_column).alias("_text"), F.struct(*[c for c in kept if c != text_column]).alias("_doc"))
     spans = repeated_windows(keyed.select("_row", "_text"), window).groupBy("_row").agg(F.collect_list("low").alias("_low"), F.collect_list("high").alias("_high"))
     joined = keyed.join(spans, "_row", "left").select("_doc", "_text", "_low", "_high")
 
