@@ -39,6 +39,8 @@ COUNTED = 4_000_000
 PARITY = 1 << 10, 1 << 17
 #: Sets of a family that are compared with as many others at once.
 BLOCK = 256
+#: Rows of a list that is sent to all tasks, at most; a longer one is joined by a shuffle.
+SENT = 100_000
 
 _U = np.uint64
 
@@ -164,14 +166,8 @@ def _block_links(percent: int):
     return link
 
 
-def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, lower: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of percent / 100 or more. percent is over 50.
-
-    Words are separated by white space; lower folds A-Z. A document's set holds its distinct runs of
-    n words, or its whole sequence where it has fewer. Documents without words are in no group.
-    Returns every document's id, n_shingles (long) and component_id: the smallest id that it is
-    linked to, directly or through others, itself included. Repeated rows are repeated.
-    """
+def _grouped(documents: DataFrame, n: int, percent: int, lower: bool, id_column: str, text_column: str) -> DataFrame:
+    """Every row's key (_row), id (_id), number of shingles (size), group (a hash) and the smallest id in that (least)."""
     checkpoint_root(documents.sparkSession)
     keyed = documents.select(row_key(id_column, text_column).alias("_row"), F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
     texts = keyed.select("_row", "_text")
@@ -234,5 +230,32 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, lower: b
 
     groups = connected_components(verified.union(ties))
     smallest = groups.join(nodes, "node").groupBy("component").agg(F.min("_id").alias("least"))
-    found = nodes.join(groups, "node", "left").join(smallest, "component", "left").select("node", F.coalesce("least", "_id").alias("component_id"))
-    return described.join(found, "node", "left").select(F.col("_id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"))
+    found = nodes.join(groups, "node", "left").join(smallest, "component", "left").select("node", F.coalesce("component", "node").alias("group"), F.coalesce("least", "_id").alias("least"))
+    return described.join(found, "node", "left").select("_row", "_id", "size", "group", "least")
+
+
+def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, lower: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of percent / 100 or more. percent is over 50.
+
+    Words are separated by white space; lower folds A-Z. A document's set holds its distinct runs of
+    n words, or its whole sequence where it has fewer. Documents without words are in no group.
+    Returns every document's id, n_shingles (long) and component_id: the smallest id that it is
+    linked to, directly or through others, itself included. Repeated rows are repeated.
+    """
+    rows = _grouped(documents, n, percent, lower, id_column, text_column)
+    return rows.select(F.col("_id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("least", "_id").alias("component_id"))
+
+
+def first_of_groups(documents: DataFrame, n: int = 5, percent: int = 80, lower: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Keep one row of each group of similar_groups: the one with the smallest id, or any where all ids are null.
+
+    Groups are told apart by their texts, so ids may be null or repeated. Documents without words all stay.
+    """
+    rows = _grouped(documents, n, percent, lower, id_column, text_column).where("size > 0").groupBy("group", "_row").agg(F.min("_id").alias("_id"), F.count("*").alias("times")).checkpoint()
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("_id").isNull().alias("none"), "_id", "_row")).alias("first")).select("first._row", F.lit(True).alias("stays"))
+    # Most rows are alone in their group; only the others are listed.
+    others = rows.join(first, "_row", "left").select("_row", F.coalesce("stays", F.lit(False)).alias("stays"), "times").where("not stays or times > 1").checkpoint()
+    others = F.broadcast(others) if others.count() <= SENT else others
+    keyed = documents.withColumn("_row", row_key(id_column, text_column))
+    repeated = keyed.join(others.where("stays"), "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.join(others, "_row", "left_anti").select(documents.columns).union(repeated.select(documents.columns))

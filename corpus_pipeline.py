@@ -13,7 +13,7 @@ from clickflow.llm.packing import pack_pieces, token_pieces
 from clickflow.llm.queries import source_tree, word_tokenizer
 from clickflow.llm.repeats import remove_repeats
 from clickflow.llm.samples import held_out
-from clickflow.llm.similar_texts import similar_groups
+from clickflow.llm.similar_texts import first_of_groups
 from clickflow.session import run_folder
 
 #: Share of all tokens that the mixture holds.
@@ -28,8 +28,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies: 5-word shingles, Jaccard similarity 0.8 or more."""
-    groups = similar_groups(docs, n=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return first_of_groups(docs, n=5, percent=80)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
