@@ -5,8 +5,9 @@ partition the vectors: each belongs to the cell of its nearest pivot. A vector a
 if a vector there could be within r. By the triangle inequality, that takes a difference of its distances
 to both pivots of at most 2 r; the distance to the plane between them says so more sharply. Of two cells,
 one visits the other, so every pair meets once. Cells are joined independently; a cell with many vectors
-is split into blocks that visit each other. A block returns the number of links of each of its vectors
-and what ties them together, never its pairs.
+is split into blocks that visit each other. A block's visitors come in chunks, each of which meets the
+block in a task of its own, so that no task holds more than a block and a chunk. A task returns the number
+of links of each of its vectors and what ties them together, never its pairs.
 
 Equal vectors are one node with a number of copies.
 """
@@ -24,6 +25,8 @@ from .vectors import distances, matrix, pivots, usable
 
 #: Vectors of a block, on average, and pivots, at most.
 BLOCK, PIVOTS = 1024, 512
+#: Visitors that a block meets at once, on average, at most.
+VISITORS = 8192
 #: What single precision can be off by.
 SLACK = 1e-5
 
@@ -34,7 +37,7 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def _link(least: float):
-    """Links between a block's own vectors, and between those and its visitors."""
+    """Links between a block's own vectors, in its first chunk only, and between those and a chunk of its visitors."""
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -43,13 +46,14 @@ def _link(least: float):
         node, copies, own = node[order], copies[order], own[order]
         x = _unit(matrix(table["vector"].combine_chunks())[order])
         small, links, label = x.astype(np.float32), np.zeros(len(x), np.int64), np.arange(len(x))
-        for low in range(0, int(own.sum()), 256):
-            high = min(low + 256, int(own.sum()))
-            cosine = small[low:high] @ small[low:].T  # each pair once
+        owned, again = int(own.sum()), table.num_rows > 0 and table["chunk"][0].as_py() > 0
+        for low in range(0, owned, 256):
+            high, since = min(low + 256, owned), owned if again else low
+            cosine = small[low:high] @ small[since:].T  # each pair once
             a, b = np.nonzero(cosine >= least - SLACK)
-            a, b = a + low, b + low
+            a, b = a + low, b + since
             a, b = a[a < b], b[a < b]
-            unsure = np.flatnonzero(cosine[a - low, b - low] < least + SLACK)
+            unsure = np.flatnonzero(cosine[a - low, b - since] < least + SLACK)
             wrong = unsure[np.einsum("ij,ij->i", x[a[unsure]], x[b[unsure]]) < least]
             a, b = np.delete(a, wrong), np.delete(b, wrong)
             np.add.at(links, a, copies[b])
@@ -103,8 +107,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec
     if not count:
         nodes = nodes.limit(0)
     placed = nodes.mapInArrow(nearest, f"vector {nodes.schema['vector'].dataType.simpleString()}, node long, copies long, cell long, visited array<long>").checkpoint()
-    sizes = {r[0]: -(-r[1] // BLOCK) for r in placed.groupBy("cell").count().collect()}  # of at most PIVOTS cells
-    blocks = F.array(*[F.lit(sizes.get(i, 0)) for i in range(max(1, len(centres)))])
+    # Of at most PIVOTS cells: their vectors, and those that visit from other cells.
+    members = dict(placed.groupBy("cell").count().collect())
+    guests = dict(placed.select(F.explode("visited").alias("cell")).groupBy("cell").count().collect())
+    cells = range(max(1, len(centres)))
+    sizes = {i: -(-n // BLOCK) for i, n in members.items()}
+    blocks = F.array(*[F.lit(sizes.get(i, 0)) for i in cells])
     placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.element_at(blocks, (F.col("cell") + 1).cast("int"))))
 
     def targets(cell, first):
@@ -114,7 +122,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec
     visits = F.concat(targets(F.col("cell"), F.col("block")), F.flatten(F.transform("visited", lambda c: targets(c, F.lit(0)))))
     met = placed.select("vector", "node", "copies", F.struct("cell", "block").alias("home"), F.explode(visits).alias("at")).select("vector", "node", "copies", "at.*", (F.col("at.cell") == F.col("home.cell")).alias("same"), (F.col("at.block") == F.col("home.block")).alias("level"))
     met = met.select("vector", "node", "copies", "cell", "block", (F.col("same") & F.col("level")).alias("own"))
-    found = met.groupBy("cell", "block").applyInArrow(_link(cosine), "node long, links long, root long").checkpoint()
+    # A block is visited from other cells and from the earlier blocks of its own.
+    at = (F.col("cell") + 1).cast("int")
+    other, earlier = (F.element_at(F.array(*[F.lit(float(n)) for n in some]), at) for some in ([guests.get(i, 0) for i in cells], [members.get(i, 0) / sizes.get(i, 1) for i in cells]))
+    chunks = F.greatest(F.ceil((other + F.col("block") * earlier) / VISITORS), F.lit(1))
+    chunk = F.when(F.col("own"), F.sequence(F.lit(0).cast("long"), chunks - 1)).otherwise(F.array(F.pmod(F.xxhash64("node", F.lit("chunk")), chunks)))
+    met = met.select("*", F.explode(chunk).alias("chunk"))
+    found = met.groupBy("cell", "block", "chunk").applyInArrow(_link(cosine), "node long, links long, root long").checkpoint()
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     nodes = nodes.join(links, "node", "left").join(groups, "node", "left").select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clickflow.llm import near_vectors as near
@@ -17,8 +18,21 @@ def test_components_of_a_long_path(spark):
     assert {r.node: r.component for r in connected_components(edges).collect()} == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
-def test_near_vectors(spark, monkeypatch):
+def _of_bounded_size(link, most):
+    def bounded(table):
+        assert table.num_rows <= most
+        return link(table)
+
+    return bounded
+
+
+@pytest.mark.parametrize("visitors", [8192, 15])
+def test_near_vectors(spark, monkeypatch, visitors):
     monkeypatch.setattr(near, "BLOCK", 20)
+    monkeypatch.setattr(near, "VISITORS", visitors)
+    if visitors < 20:  # no task sees more than a block and a chunk of its visitors, give or take what hashing does
+        link = near._link
+        monkeypatch.setattr(near, "_link", lambda least: _of_bounded_size(link(least), 42))
     random = np.random.default_rng(0)
     centres = random.normal(size=(9, 8))
     x = [(centres[i % 9] + random.normal(size=8) * 0.2).tolist() for i in range(150)]
