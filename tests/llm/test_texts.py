@@ -88,6 +88,16 @@ def test_languages_are_told_apart(spark):
     assert [r.lang_pred for r in identify_languages(new, model).collect()] == ["a", "u", UNKNOWN, UNKNOWN]
 
 
+@pytest.mark.parametrize("learned", [["abcdef"], ["abcdef", "uvwxyz"], ["abcdef", "uvwxyz", "acegik", "bdfhjl", "mnopqr"]])
+def test_texts_in_unlearned_languages_are_rejected(spark, learned):
+    chance = random.Random(5)
+    made = lambda letters: " ".join("".join(chance.choices(letters, k=5)) for _ in range(30))
+    model = fit_languages(spark.createDataFrame([(made(letters), letters) for letters in learned for _ in range(100)], "text string, lang string"))
+    new = spark.createDataFrame([(made(letters), letters) for letters in [*learned, "ghistu"] for _ in range(20)], "text string, lang string")
+    accepted = Counter(r.lang for r in identify_languages(new, model).where("accepted").collect())
+    assert accepted["ghistu"] == 0 and all(accepted[letters] >= 18 for letters in learned)
+
+
 def _read(automaton, word):
     state = 3
     for letter in [*word, " "]:
