@@ -43,8 +43,8 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize all texts and pack them into sequences of 2048 tokens."""
-    return pack_pieces(token_pieces(docs, word_tokenizer()))
+    """Tokenize all texts and pack them, with their token ids, into sequences of 2048 tokens."""
+    return pack_pieces(token_pieces(docs, word_tokenizer(), with_ids=True))
 
 
 STAGES = [

@@ -2,7 +2,11 @@
 
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from clickflow.llm.queries import word_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -21,3 +25,11 @@ def test_one_row_of_each_group_outlives_the_removal_of_repeats(spark):
     left = corpus_pipeline.without_repeats(spark, one, "")
     expected = [(1, a), (3, b), (4, c), (4, d), (None, e), (None, f)]
     assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_sequences_hold_the_tokens(spark):
+    texts = [_text(seed) for seed in range(5)]
+    docs = spark.createDataFrame([(i, t, "en", "s1", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    tokenizer = Tokenizer.from_str(word_tokenizer())
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in corpus_pipeline.sequences(spark, docs, "").collect()}
+    assert got == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
