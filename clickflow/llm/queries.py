@@ -49,7 +49,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic").where("toxic in (0, 1)")
     chosen = [bounded_sample(labels.where(F.col("toxic") == label), toxicity.SAMPLE, "doc_id") for label in (0, 1)]
     labelled = documents.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")  # of bounded size
-    model = toxicity.fit_toxicity(labelled)
+    totals = dict(labels.join(documents.where("text is not null").select("doc_id"), "doc_id").groupBy("toxic").count().collect())
+    model = toxicity.fit_toxicity(labelled, totals=totals)
     scored = toxicity.score_toxicity(documents, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -184,13 +184,15 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[1:] + self.weights[0], -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", sample: int = SAMPLE, totals: dict[int, int] | None = None) -> ToxicityModel:
     """Learn the lexicon and the weights from at most `sample` rows of either label (0 or 1).
 
-    Each label's share in all rows is kept by weighting its sample.
+    Each label's share in all rows is kept by weighting its sample. If labelled is itself a sample,
+    totals gives the number of rows of each label that it was taken from.
     """
     rows = labelled.where(F.col(label_column).isin(0, 1) & F.col(text_column).isNotNull())
-    totals = {r[0]: r[1] for r in rows.groupBy(label_column).count().collect()}
+    if totals is None:
+        totals = dict(rows.groupBy(label_column).count().collect())
     texts, labels = [], []
     for label in (0, 1):
         text, own = texts_and_labels(bounded_sample(rows.where(F.col(label_column) == label), sample, text_column), text_column, label_column)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from clickflow.llm import similar_texts
+from clickflow.llm import queries, similar_texts, toxicity
 from clickflow.llm.language import UNKNOWN, fit_languages, identify_languages
 from clickflow.llm.packing import best_fit, evolve, pack_pieces, token_pieces
 from clickflow.llm.repeats import remove_repeats
@@ -122,6 +122,18 @@ def test_toxic_texts_score_higher(spark):
     assert scores[0] > 0.3 > max(scores[1:])
 
 
+def test_sampled_labels_keep_their_share(spark, scratch, monkeypatch):
+    chance = random.Random(6)
+    filler = lambda: " ".join("".join(chance.choices("abcdefg", k=6)) for _ in range(20))
+    rows = [(i, filler() + (" vermin" if i % 10 == 0 else ""), int(i % 10 == 0)) for i in range(600)]  # made-up labels
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    table.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    table.select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    monkeypatch.setattr(toxicity, "SAMPLE", 40)  # fewer than either label has
+    # A logistic regression's scores are the share of toxic rows on average.
+    assert abs(np.mean([r.score for r in queries.document_toxicity(spark, scratch).collect()]) - 0.1) < 0.05
+
+
 @pytest.fixture(scope="module")
 def definition():
     return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
