@@ -1,15 +1,15 @@
-"""Removal of repeated passages by Lempel-Ziv factors relative to the corpus.
+"""Removal of repeated passages by blocks that are cut by content.
 
-The reference that every document is parsed against is the whole corpus, cut into *blocks*. Each
+The whole corpus is cut into *blocks*, which are matched whole; no longest matches are sought. Each
 window of `window` consecutive words is led by the smallest hash among its phrases of PHRASE
 words; windows in a row that are led by the same phrase form one block. As a passage's blocks
 depend on its words alone, equal passages are cut alike wherever they stand.
 
 1. Phrases are counted over all documents. Only blocks led by a repeated phrase go on.
 2. Blocks are indexed by their words. A document's blocks that the index also has from elsewhere
-   chain into greedy factors, every window of which is repeated.
-3. Where a factor ends, the next block differs from all others but shares its leading phrase with
-   some: its windows are looked up one by one, as a repeat may straddle the boundary.
+   are repeated, with every window in them.
+3. Another block may differ from all others but share its leading phrase with
+   some: its windows are looked up one by one, as a repeat may cover a part of it.
 
 Both lookups count with partial sums, and the counts are written before rows are joined with them: Spark
 splits a join's skewed partitions only if nothing but a shuffle comes before it. So a passage in a third of
