@@ -23,12 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .samples import bounded_sample, texts_and_labels
+from .samples import sample_of_each, texts_and_labels
 from .words import text_parts
 
 BUCKETS, WIDTH = 4096, 16
-#: Labelled documents that a model is fitted on, at most.
-SAMPLE = 2400
+#: Different texts of each language that a model is fitted on, and texts in all, at most.
+SAMPLE, TOTAL = 600, 24_000
 #: Share of texts in learned languages that may be rejected.
 REJECTED = 0.01
 #: Bytes of the short pieces that training also sees.
@@ -43,9 +43,12 @@ _FOLD[128:] = np.arange(128, 256)
 
 
 def _counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How often each document has a subword of each bucket."""
-    b = np.concatenate([_FOLD[data], np.full(2, 32, np.uint32)])
-    mixed = (b[:-2] * np.uint32(0x9E3779B1)) ^ (b[1:-1] * np.uint32(0x85EBCA77)) ^ (b[2:] * np.uint32(0xC2B2AE3D))
+    """How often each document has a subword of each bucket. Spaces follow each document's end."""
+    b = _FOLD[data]
+    second, third = np.append(b[1:], np.uint32(32)), np.append(b[2:], np.full(min(len(b), 2), 32, np.uint32))
+    last = offsets[1:][np.diff(offsets) > 0] - 1
+    second[last] = third[last] = third[last - 1] = 32
+    mixed = (b * np.uint32(0x9E3779B1)) ^ (second * np.uint32(0x85EBCA77)) ^ (third * np.uint32(0xC2B2AE3D))
     bucket = ((mixed * np.uint32(0x27D4EB2F)) >> np.uint32(20)).astype(np.int64)
     docs = len(offsets) - 1
     bucket += np.repeat(np.arange(docs) * BUCKETS, np.diff(offsets))
@@ -119,9 +122,10 @@ def fit(text: pa.Array, labels: list[str], epochs: int = 40, rate: float = 0.5,
 
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", sample: int = SAMPLE) -> LanguageModel:
-    """Fit a model on at most `sample` of the rows that have a language and a text."""
+    """Fit a model on at most `sample` different texts of each language, fewer where TOTAL is reached before."""
     rows = labelled.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
-    return fit(*texts_and_labels(bounded_sample(rows, sample, text_column), text_column, lang_column))
+    languages = rows.select(F.count_distinct(lang_column)).first()[0]
+    return fit(*texts_and_labels(sample_of_each(rows, lang_column, min(sample, TOTAL // max(languages, 1)), text_column), text_column, lang_column))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import toxicity
+from .centroids import cluster_vectors
 from .language import fit_languages, identify_languages
 from .mixing import mix_sources
 from .near_vectors import near_vectors
@@ -14,6 +15,7 @@ from .packing import pack_pieces, token_pieces
 from .perspectives import rotate_perspectives
 from .repeats import remove_repeats
 from .samples import bounded_sample, held_out
+from .sentence_pieces import decode_pieces, encode_pieces
 from .similar_texts import similar_groups
 from .token_fields import count_field_tokens
 from .top_k import top_inner_products
@@ -103,3 +105,27 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of a mixture with as many tokens as all documents have, half of them English, and none taken more than twice."""
     mixed = mix_sources(_table(spark, tables_dir, "documents"), source_tree(), budget=1.0, weights={1: {"en": 3.0}}, epochs=2)
     return mixed.select("doc_id", "lang", "source", "epoch")
+
+
+def piece_model() -> bytes:
+    """The SentencePiece model piece_bpe_32k.model in the folder TOKENIZER_DIR."""
+    return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the number of its SentencePiece ids, and digests of these and of the text that they decode to."""
+    model = piece_model()
+    out = decode_pieces(encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"), model), model)
+    return out.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector of 64 components, in whole 64ths, its cluster of 16 after three rounds, with the inertia of its cluster and of all."""
+    vectors = _table(spark, tables_dir, "embeddings").where(usable(F.col("embedding")) & (F.size("embedding") == 64))
+    whole = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("embedding"))
+    shuffled = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found, centroids = cluster_vectors(whole, k=16, rounds=3, order=[shuffled])
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    total = centroids.agg(F.sum("inertia").alias("inertia"))
+    each = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256")).join(F.broadcast(total))  # one row
+    return found.join(F.broadcast(each), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -21,13 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from .filters import admits, hash_filter, row_key
-from .words import Words, mix, run_hashes, text_parts
+from .words import Words, mix, run_hashes, text_parts, without_words
 
 #: Words of a phrase that can lead a window.
 PHRASE = 16
@@ -137,17 +136,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
                 np.add.at(edge, low.flatten().to_numpy() + first, 1)
                 np.add.at(edge, high.flatten().to_numpy() + first + window - 1, -1)
                 gone = np.cumsum(edge[:-1]) > 0
-                text, removed = part.column("_text"), np.concatenate([[0], np.cumsum(gone)])[words.first]
-                if gone.any():
-                    last = np.isin(np.arange(len(gone)), words.first[1:] - 1)
-                    until = np.where(last, words.end, np.append(words.start[1:], len(data)))
-                    edge = np.zeros(len(data) + 1, np.int8)
-                    edge[words.start[gone]] += 1
-                    edge[until[gone]] -= 1
-                    stays = np.cumsum(edge[:-1], dtype=np.int8) == 0
-                    at = np.concatenate([[0], np.cumsum(stays)])[offsets].astype(np.int32)
-                    new = pa.StringArray.from_buffers(len(part), pa.py_buffer(at), pa.py_buffer(data[stays]))
-                    text = pc.if_else(text.is_null(), None, new)
+                text, removed = without_words(part.column("_text"), data, offsets, words, gone), np.concatenate([[0], np.cumsum(gone)])[words.first]
                 yield pa.RecordBatch.from_arrays([part.column("_doc"), text, pa.array(np.diff(words.first)), pa.array(np.diff(removed))], ["_doc", "_text", "n_words", "n_removed"])
 
     out = joined.mapInArrow(cut, joined.select("_doc", "_text").schema.add("n_words", "long").add("n_removed", "long"))

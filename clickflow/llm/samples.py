@@ -1,7 +1,7 @@
 """Bounded samples of labelled rows, for fitting small models."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .filters import row_key
@@ -19,6 +19,18 @@ def bounded_sample(rows: DataFrame, n: int, *key: str) -> DataFrame:
     return hashed.where(F.col("_hash") <= F.lit(last)).orderBy("_hash").limit(n).drop("_hash")
 
 
+def sample_of_each(rows: DataFrame, label: str, n: int, key: str) -> DataFrame:
+    """At most n rows of each label with different keys, the ones whose keys hash lowest.
+
+    Only labels and hashes are sorted, and each task passes on no more than n of a label.
+    """
+    hashed = rows.withColumn("_hash", row_key(key))
+    place = F.row_number().over(Window.partitionBy(label).orderBy("_hash"))
+    last = hashed.select(label, "_hash").distinct().withColumn("_place", place).where(F.col("_place") <= n).groupBy(label).agg(F.max("_hash").alias("_last"))
+    chosen = hashed.join(last, label).where("_hash <= _last").dropDuplicates([label, "_hash"])
+    return chosen.orderBy("_hash", label).drop("_hash", "_last")
+
+
 def texts_and_labels(sample: DataFrame, text_column: str, label_column: str) -> tuple[pa.Array, list]:
     """A bounded sample's columns, on the driver."""
     table = sample.select(F.col(text_column).alias("text"), F.col(label_column).alias("label")).toArrow().combine_chunks()

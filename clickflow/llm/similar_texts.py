@@ -15,7 +15,8 @@ differences, and then compared in full. Sets that meet in combinations form fami
 near copies; each family is compared in blocks that return only what ties their members together, so
 that its pairs are never listed. Equal sets are one node throughout.
 
-Shingles are compared by 48-bit hashes, sets by 64-bit hashes.
+Shingles and sets are compared by 64-bit hashes. The filters that tasks get may admit too much, so they
+only decide what else is looked at, never what is left out.
 """
 
 from collections.abc import Iterator
@@ -34,7 +35,7 @@ from .words import Words, mix, text_parts
 #: A shingle counts as frequent from so many documents on. Any value gives the same groups.
 FREQUENT = 32
 #: Shingles counted together in a task before repeated ones are passed on.
-COUNTED = 4_000_000
+COUNTED = 1_000_000
 #: Parity bits of a set, at least and at most: as many as it has shingles, rounded up to a power of two.
 PARITY = 1 << 10, 1 << 17
 #: Sets of a family that are compared with as many others at once.
@@ -46,15 +47,17 @@ _U = np.uint64
 
 
 class _Sets:
-    """Sets of 48-bit shingle hashes of some documents, each in ascending order: set i is hashes[begin[i]:begin[i + 1]]."""
+    """Sets of shingle hashes of some documents, each in ascending order: set i is hashes[begin[i]:begin[i + 1]]."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, n: int, lower: bool):
         runs, begin = Words(data, offsets, lower).runs(n, short=True)
         docs = len(offsets) - 1
-        both = np.sort((np.repeat(np.arange(docs, dtype=_U), np.diff(begin)) << _U(48)) | (runs >> _U(16)))
-        both = both[np.diff(both, prepend=~_U(0)) != 0]
-        self.hashes = both & _U((1 << 48) - 1)
-        self.doc = (both >> _U(48)).astype(np.int64)
+        order = np.argsort(runs)
+        doc = np.repeat(np.arange(docs, dtype=np.uint16), np.diff(begin))[order]  # text_parts holds fewer documents
+        by_doc = np.argsort(doc, kind="stable")
+        doc, runs = doc[by_doc], runs[order[by_doc]]
+        new = np.append(True, (runs[1:] != runs[:-1]) | (doc[1:] != doc[:-1]))[: len(runs)]
+        self.hashes, self.doc = runs[new], doc[new].astype(np.int64)
         self.begin = np.searchsorted(self.doc, np.arange(docs + 1))
         self.size = np.diff(self.begin)
         sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix(self.hashes))])
@@ -92,6 +95,16 @@ def _frequent(documents: DataFrame, n: int, lower: bool) -> np.ndarray:
     return hash_filter(found.where(F.col("n") >= FREQUENT), "shingle")
 
 
+def _mistaken(described: DataFrame, copies: DataFrame, copied: np.ndarray) -> DataFrame:
+    """The keys (hash) of texts that a filter of copied ones admits although they have no copies."""
+
+    def admitted(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(admits(copied, batch.column("node").to_numpy().view(_U))))
+
+    return described.where("size > 0").select(F.col("_row").alias("hash"), "node").mapInArrow(admitted, "hash long, node long").join(copies, "node", "left_anti")
+
+
 def _signatures(documents: DataFrame, n: int, percent: int, lower: bool, frequent: np.ndarray, copied: np.ndarray, first: np.ndarray) -> DataFrame:
     """What each set is indexed by, but for keys that only it has.
 
@@ -185,7 +198,8 @@ def _grouped(documents: DataFrame, n: int, percent: int, lower: bool, id_column:
     described = keyed.mapInArrow(describe, schema).checkpoint()
     nodes = described.where("size > 0").groupBy("node").agg(F.min("_row").alias("hash"), F.min("_id").alias("_id"), F.count("*").alias("copies"))
     copies = nodes.where("copies > 1").checkpoint()
-    copied, first = hash_filter(copies, "node"), hash_filter(copies)
+    copied = hash_filter(copies, "node")
+    first = hash_filter(copies) | hash_filter(_mistaken(described, copies, copied))
     index = _signatures(texts, n, percent, lower, _frequent(texts, n, lower), copied, first)
 
     # Sets that share a rare shingle, unless the one before it is shared too: then they meet earlier.

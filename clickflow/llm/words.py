@@ -8,12 +8,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Text bytes and documents handled at once; larger batches are cut between documents.
-BATCH_BYTES, BATCH_ROWS = 2_000_000, 4096
+BATCH_BYTES, BATCH_ROWS = 500_000, 4096
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -107,3 +108,17 @@ def text_parts(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
         end = max(row + 1, min(row + BATCH_ROWS, int(np.searchsorted(offsets, offsets[row] + BATCH_BYTES, "right")) - 1))
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+
+
+def without_words(text: pa.Array, data: np.ndarray, offsets: np.ndarray, words: Words, gone: np.ndarray) -> pa.Array:
+    """A column of texts, given also as bytes and offsets, without the words marked in gone and the white space after them. Null stays null."""
+    if not gone.any():
+        return text
+    last = np.isin(np.arange(len(gone)), words.first[1:] - 1)
+    until = np.where(last, words.end, np.append(words.start[1:], len(data)))
+    edge = np.zeros(len(data) + 1, np.int8)
+    edge[words.start[gone]] += 1
+    edge[until[gone]] -= 1
+    stays = np.cumsum(edge[:-1], dtype=np.int8) == 0
+    at = np.concatenate([[0], np.cumsum(stays)])[offsets].astype(np.int32)
+    return pc.if_else(text.is_null(), None, pa.StringArray.from_buffers(len(text), pa.py_buffer(at), pa.py_buffer(data[stays])))

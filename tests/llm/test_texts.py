@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +12,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from clickflow.llm import queries, similar_texts, toxicity
-from clickflow.llm.language import UNKNOWN, fit_languages, identify_languages
+from clickflow.llm.language import UNKNOWN, _counts, fit_languages, identify_languages
 from clickflow.llm.packing import best_fit, evolve, pack_pieces, token_pieces
 from clickflow.llm.repeats import remove_repeats
+from clickflow.llm.samples import sample_of_each
 from clickflow.llm.similar_texts import similar_groups
 from clickflow.llm.toxicity import compile_lexicon, fit_toxicity, score_toxicity
 from clickflow.llm.token_fields import count_field_tokens
@@ -55,9 +57,11 @@ def test_repeated_windows_go(documents, texts):
     assert got[0].text is None
 
 
-@pytest.mark.parametrize("frequent", [2, 32])
-def test_similar_groups(documents, texts, frequent, monkeypatch):
+@pytest.mark.parametrize(("frequent", "bits"), [(2, 25), (32, 25), (32, 10)])
+def test_similar_groups(documents, texts, frequent, bits, monkeypatch):
     monkeypatch.setattr(similar_texts, "FREQUENT", frequent)
+    # With small filters, most texts are taken for copies of others at first.
+    monkeypatch.setattr(similar_texts, "hash_filter", partial(similar_texts.hash_filter, bits=bits))
     words = [(t or "").lower().split() for t in texts]
     sets = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set() for w in words]
     group = list(range(len(sets)))
@@ -88,6 +92,19 @@ def test_languages_are_told_apart(spark):
     assert [r.lang_pred for r in identify_languages(new, model).collect()] == ["a", "u", UNKNOWN, UNKNOWN]
 
 
+def test_neighbours_do_not_change_a_prediction():
+    texts = [b"ab", b"", b"c", b"hello world"]
+    alone = [_counts(np.frombuffer(t, np.uint8), np.array([0, len(t)]))[0] for t in texts]
+    together = _counts(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert (together == np.array(alone)).all()
+
+
+def test_each_language_gives_its_own_sample(spark):
+    # Thousands of copies of one made-up text, and a rare language.
+    rows = spark.createDataFrame([("copied", "a")] * 3000 + [(f"text {i}", "a") for i in range(50)] + [("rare", "b")], "text string, lang string")
+    assert Counter(r.lang for r in sample_of_each(rows, "lang", 20, "text").collect()) == {"a": 20, "b": 1}
+
+
 @pytest.mark.parametrize("learned", [["abcdef"], ["abcdef", "uvwxyz"], ["abcdef", "uvwxyz", "acegik", "bdfhjl", "mnopqr"]])
 def test_texts_in_unlearned_languages_are_rejected(spark, learned):
     chance = random.Random(5)
