@@ -126,6 +126,6 @@ def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     shuffled = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
     found, centroids = cluster_vectors(whole, k=16, rounds=3, order=[shuffled])
     digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
-    total = centroids.agg(F.sum("inertia").alias("inertia"))
-    each = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256")).join(F.broadcast(total))  # one row
+    total = centroids.agg(F.sum("inertia")).first()[0]
+    each = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), F.lit(total).cast("long").alias("inertia"), digest.alias("centroid_sha256"))
     return found.join(F.broadcast(each), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
