@@ -34,8 +34,8 @@ from .words import Words, mix, text_parts
 
 #: A shingle counts as frequent from so many documents on. Any value gives the same groups.
 FREQUENT = 32
-#: Shingles counted together in a task before repeated ones are passed on.
-COUNTED = 1_000_000
+#: Slots, as a power of two, in which a task notes the shingles that it has seen. It only passes on those that it sees again.
+SEEN_BITS = 25
 #: Parity bits of a set, at least and at most: as many as it has shingles, rounded up to a power of two.
 PARITY = 1 << 10, 1 << 17
 #: Sets of a family that are compared with as many others at once.
@@ -78,18 +78,14 @@ def _frequent(documents: DataFrame, n: int, lower: bool) -> np.ndarray:
     """A filter of the shingles that many documents have."""
 
     def repeated(batches):
-        held: list[np.ndarray] = []
-
-        def counts():
-            found, times = np.unique(np.concatenate(held or [np.zeros(0, _U)]), return_counts=True)
-            held.clear()
-            return _batch(shingle=found[times > 1], n=times[times > 1])
-
+        times_seen = np.zeros(1 << SEEN_BITS, np.uint8)  # by hash: never, once, more often
         for _, sets in _sets(batches, n, lower):
-            held.append(sets.hashes)
-            if sum(map(len, held)) > COUNTED:
-                yield counts()
-        yield counts()
+            found, times = np.unique(sets.hashes, return_counts=True)
+            slot = found & _U(len(times_seen) - 1)
+            before = times_seen[slot]
+            again = times + before > 1
+            times_seen[slot] = 1 + again
+            yield _batch(shingle=found[again], n=(times + (before == 1))[again])
 
     found = documents.mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     return hash_filter(found.where(F.col("n") >= FREQUENT), "shingle")

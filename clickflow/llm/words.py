@@ -14,7 +14,7 @@ _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Text bytes and documents handled at once; larger batches are cut between documents.
-BATCH_BYTES, BATCH_ROWS = 500_000, 4096
+BATCH_BYTES, BATCH_ROWS = 250_000, 4096
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -98,15 +98,17 @@ class Words:
 
 def text_parts(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column between documents into parts of about BATCH_BYTES and at most BATCH_ROWS: first row, end row, bytes, offsets. Null is empty."""
-    text = text.cast(pa.large_string()).fill_null("")
-    if not len(text):
-        return
-    offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
-    data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
-    row = 0
+
+    def buffers(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        kind = np.int64 if pa.types.is_large_string(part.type) else np.int32
+        return np.frombuffer(part.buffers()[1] or bytes(8), kind)[part.offset : part.offset + len(part) + 1], np.frombuffer(part.buffers()[2] or b"", np.uint8)
+
+    until, row = buffers(text)[0], 0
     while row < len(text):
-        end = max(row + 1, min(row + BATCH_ROWS, int(np.searchsorted(offsets, offsets[row] + BATCH_BYTES, "right")) - 1))
-        yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
+        end = max(row + 1, min(row + BATCH_ROWS, int(np.searchsorted(until, int(until[row]) + BATCH_BYTES, "right")) - 1))
+        part = text.slice(row, end - row)
+        offsets, data = buffers(part.fill_null("") if part.null_count else part)  # the column is not copied as a whole
+        yield row, end, data[offsets[0] : offsets[-1]], offsets.astype(np.int64) - offsets[0]
         row = end
 
 
