@@ -12,7 +12,7 @@ taken from those values, so a record is never parsed twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Top-level payload fields the jobs read, each kept as a VARIANT so that its
@@ -29,30 +29,33 @@ BAD_ID = "bad_id"
 _SIGNED_DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 
-def one_json_value(text: Column) -> Column:
-    """The text's JSON value as a variant; null unless the whole text is exactly one value.
+def with_json_value(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``_text`` and ``_json``: the text's JSON value as a variant, null unless
+    the whole text is exactly one value.
 
     Parsing stops after a first value, so the text is read as an element of an
-    array, with its length behind it: anything else in the text shows there.
+    array, with its hash behind it: anything else in the text shows there. The
+    array comes out of a generator, so that the text is parsed once and not
+    again for each use of its elements.
     """
-    around = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
-    alone = ((F.try_variant_get(around, "$[1]", "bigint") == F.length(text))
-             & F.try_variant_get(around, "$[2]", "variant").isNull())
-    return F.when(F.is_valid_utf8(text) & alone, F.try_variant_get(around, "$[0]", "variant"))
+    around = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    parsed = rows.select("*", F.inline(F.array(F.struct(text.alias("_text"), around.alias("_around")))))
+    alone = ((F.try_variant_get("_around", "$[1]", "bigint") == F.xxhash64("_text"))
+             & F.try_variant_get("_around", "$[2]", "variant").isNull())
+    value = F.when(F.is_valid_utf8("_text") & alone, F.try_variant_get("_around", "$[0]", "variant"))
+    return parsed.select(*rows.columns, "_text", value.alias("_json"))
 
 
-def parsed_payload(value: Column) -> Column:
-    """Generator column yielding ``_text`` (the value as text) and ``_payload``
-    (struct of the payload fields as variants; null unless the value is UTF-8
-    text of one JSON object), exactly once per record.
+def with_payload(records: DataFrame) -> DataFrame:
+    """Add ``_text`` (the value as text) and ``_payload`` (struct of the payload
+    fields as variants; null unless the value is UTF-8 text of one JSON object).
 
-    Use it as ``df.select(..., parsed_payload(F.col("value")))``. Produced by a
-    generator, the parsed payload is a materialised column: later filters and
-    projections read it instead of re-parsing the JSON text.
+    The struct comes out of a generator too, so later filters and projections
+    read its fields instead of taking them from the object again.
     """
-    text = value.cast("string")
-    obj = F.try_variant_get(one_json_value(text), "$", _PAYLOAD_STRUCT)
-    return F.inline(F.array(F.struct(text.alias("_text"), obj.alias("_payload"))))
+    obj = F.try_variant_get("_json", "$", _PAYLOAD_STRUCT)
+    parsed = with_json_value(records, F.col("value").cast("string"))
+    return parsed.select(*records.columns, "_text", F.inline(F.array(F.struct(obj.alias("_payload")))))
 
 
 def json_type(field: Column) -> Column:
@@ -61,23 +64,35 @@ def json_type(field: Column) -> Column:
     return F.schema_of_variant(field)
 
 
-def json_integer(field: Column) -> Column:
-    """The field as a bigint under the identifier rules; null when absent or unusable."""
+def _cut_number(text: Column, name: str) -> Column:
+    """A top-level number as text, with its fraction cut to nine digits before it is parsed."""
+    short = F.regexp_replace(text, r"([0-9]\.[0-9]{9})[0-9]+", "$1")
+    return F.try_variant_get(F.try_parse_json(short), f"$['{name}']", "string")
+
+
+def json_integer(field: Column, text: Column, name: str) -> Column:
+    """The field as a bigint under the identifier rules; null when absent or unusable.
+
+    ``text`` is the object's JSON text and ``name`` the field's name there. Numbers of many digits are
+    parsed as doubles, which may round them up, so their text is cut first.
+    """
     kind = json_type(field)
     as_text = F.try_variant_get(field, "$", "string")
     return (
         F.when(kind == "BIGINT", F.try_variant_get(field, "$", "bigint"))
         .when(kind.startswith("DECIMAL"),
               F.regexp_extract(as_text, r"^-?[0-9]+", 0).try_cast("bigint"))  # a cast would round
-        .when(kind == "DOUBLE", F.try_variant_get(field, "$", "double").try_cast("bigint"))
+        .when(kind == "DOUBLE", F.coalesce(
+            F.regexp_extract(_cut_number(text, name), r"^(-?[0-9]+)(\.[0-9]+)?$", 1).try_cast("bigint"),
+            F.try_variant_get(field, "$", "double").try_cast("bigint")))
         .when((kind == "STRING") & as_text.rlike(_SIGNED_DECIMAL_INTEGER),
               as_text.try_cast("bigint"))
     )
 
 
-def json_integer_is_bad(field: Column) -> Column:
+def json_integer_is_bad(field: Column, number: Column) -> Column:
     """True when the field is present, not JSON null, and not a usable integer."""
-    return field.isNotNull() & (json_type(field) != "VOID") & json_integer(field).isNull()
+    return field.isNotNull() & (json_type(field) != "VOID") & number.isNull()
 
 
 def json_text(field: Column) -> Column:
@@ -85,11 +100,11 @@ def json_text(field: Column) -> Column:
     return F.try_variant_get(field, "$", "string")
 
 
-def reject_reason(value: Column, payload: Column) -> Column:
-    """First failing check of a record, or null when it decodes."""
+def reject_reason(value: Column, payload: Column, event_id: Column, product_id: Column) -> Column:
+    """First failing check of a record, or null when it decodes. The ids are those of json_integer."""
     return (
         F.when(value.isNull() | payload.isNull(), F.lit(UNPARSEABLE))
         .when(json_text(payload["logger_name"]).isNull(), F.lit(NO_LOGGER))
-        .when(json_integer_is_bad(payload["eventId"]) | json_integer_is_bad(payload["productId"]),
+        .when(json_integer_is_bad(payload["eventId"], event_id) | json_integer_is_bad(payload["productId"], product_id),
               F.lit(BAD_ID))
     )

@@ -8,7 +8,7 @@ the record's timestamp, never the payload's ``@timestamp``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import payload as P
@@ -21,6 +21,11 @@ DECODED_COLUMNS = ["topic", "partition", "offset", "ts", "event_id", "logger_nam
                    "product_id", "browser_hash"]
 
 
+WRITTEN_SCHEMA = ("topic string, `partition` int, `offset` bigint, ts timestamp, event_id bigint, "
+                  "logger_name string, product_id bigint, browser_hash string, value binary, "
+                  "reason string, rejected boolean")
+
+
 class UndecodableRecordsError(RuntimeError):
     """Raised by strict decoding when at least one record cannot be decoded."""
 
@@ -31,17 +36,17 @@ def parse_records(records: DataFrame) -> DataFrame:
     No de-duplication happens here; callers filter and project first and then
     de-duplicate the narrow result.
     """
-    parsed = records.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value",
-        P.parsed_payload(F.col("value")),
-    )
-    payload = F.col("_payload")
+    parsed = P.with_payload(records.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value"))
+    payload, text = F.col("_payload"), F.col("_text")
+    event_id = P.json_integer(payload["eventId"], text, "eventId")
+    product_id = P.json_integer(payload["productId"], text, "productId")
     return parsed.select(
         "topic", "partition", "offset", "ts", "value", "_text", "_payload",
-        P.reject_reason(F.col("value"), payload).alias("reason"),
-        P.json_integer(payload["eventId"]).alias("event_id"),
+        P.reject_reason(F.col("value"), payload, event_id, product_id).alias("reason"),
+        event_id.alias("event_id"),
         P.json_text(payload["logger_name"]).alias("logger_name"),
-        P.json_integer(payload["productId"]).alias("product_id"),
+        product_id.alias("product_id"),
         P.json_text(payload["browserHash"]).alias("browser_hash"),
     )
 
@@ -67,10 +72,23 @@ def rejected_log_records(records: DataFrame) -> DataFrame:
     return distinct_records(rejects.select("topic", "partition", "offset", "ts", "value", "reason"))
 
 
-def write_decoded(records: DataFrame, events: str, rejects: str) -> None:
-    """Write the decoded events and the rejected records, with their reasons, to two new folders."""
-    decode_log_records(records).write.parquet(events)
-    rejected_log_records(records).write.parquet(rejects)
+def write_decoded(records: DataFrame, folder: str) -> None:
+    """Write decoded events and rejected records to a new folder, in one pass over the log.
+
+    The folder is partitioned by ``rejected``; only rejected rows carry their value and reason.
+    """
+    rejected = F.col("reason").isNotNull()
+    rows = parse_records(records).select(
+        *DECODED_COLUMNS, F.when(rejected, F.col("value")).alias("value"), "reason",
+        rejected.alias("rejected"))
+    distinct_records(rows).write.partitionBy("rejected").parquet(folder)
+
+
+def read_decoded(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The decoded events and the rejected records that write_decoded wrote."""
+    rows = spark.read.schema(WRITTEN_SCHEMA).parquet(folder)
+    return (rows.where("not rejected").select(*DECODED_COLUMNS),
+            rows.where("rejected").select("topic", "partition", "offset", "ts", "value", "reason"))
 
 
 def strict_decode_log_records(records: DataFrame) -> DataFrame:
@@ -164,18 +182,14 @@ def field_filter(records: DataFrame, field: str, predicate) -> DataFrame:
     Records rejected for a missing logger or a bad id still qualify; only the
     payload must be an object.
     """
-    text = F.col("value").cast("string")
-    # Parsed once inside a generator, so the filters and projection below read
-    # the parsed value instead of parsing the text again.
-    objects = records.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"), text.alias("_text"),
-        F.inline(F.array(F.struct(P.one_json_value(text).alias("_v"))))
-    ).where(F.schema_of_variant(F.col("_v")).startswith("OBJECT"))
-    value = F.try_variant_get(F.col("_v"), f"$['{field}']", "string")
+    objects = P.with_json_value(
+        records.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "value"),
+        F.col("value").cast("string")).where(F.schema_of_variant("_json").startswith("OBJECT"))
+    value = F.try_variant_get("_json", f"$['{field}']", "string")
     matched = objects.where(value.isNotNull() & predicate(value)).select(
         "topic", "partition", "offset", "ts",
-        F.try_variant_get(F.col("_v"), "$.logger_name", "string").alias("logger_name"),
-        F.try_variant_get(F.col("_v"), "$.message", "string").alias("message"),
+        F.try_variant_get("_json", "$.logger_name", "string").alias("logger_name"),
+        F.try_variant_get("_json", "$.message", "string").alias("message"),
     )
     return distinct_records(matched)
 

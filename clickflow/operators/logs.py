@@ -15,7 +15,6 @@ AUDIT_COLUMNS = ["topic", "partition", "offset", "ts", "time_of_day", "value_tex
 ONE_DAY_MS = 86_400_000
 # Offsets per slice when scanning a partition in offset order; bounds the rows
 # one task sorts however large a topic partition grows.
-OFFSET_SLICE = 1 << 20
 
 
 def log_audit(records: DataFrame) -> DataFrame:
@@ -94,15 +93,14 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
 def late_log_records(records: DataFrame, allowance_ms: int = ONE_DAY_MS) -> DataFrame:
     """Records stamped below the greatest time of an earlier offset of their partition.
 
-    The running max is taken per topic partition in offset order, cut into
-    fixed offset ranges so a hot partition is spread over many tasks.
+    The running max is taken per topic partition in offset order; a hot
+    partition is spread over many tasks.
     """
     keyed = distinct_records(records.select("topic", "partition", "offset",
                                             F.col("timestamp").alias("ts")))
     scanned = running_aggregates(
         keyed, ["topic", "partition"], ["offset"],
-        [Measure("prior_max", "max", F.col("ts"))],
-        slice_by=F.floor(F.col("offset") / OFFSET_SLICE), include_current=False)
+        [Measure("prior_max", "max", F.col("ts"))], include_current=False)
     lag_ms = ((F.unix_micros("prior_max") - F.unix_micros("ts")) / 1000).cast("bigint")
     return (scanned.where(F.col("ts") < F.col("prior_max"))
             .select("topic", "partition", "offset", "ts", lag_ms.alias("lag_ms"))

@@ -69,28 +69,26 @@ def named_product_counts(counts: DataFrame, catalogue: DataFrame) -> DataFrame:
                         product_label(F.col("product_name"), F.col("view_count")).alias("label"))
 
 
-def named_product_count_updates(changelog: DataFrame, catalogue_records: DataFrame) -> DataFrame:
-    """Each changelog row labelled with the product name valid at the view's time.
-
-    An as-of join: catalogue records and views of a product are merged into one
-    sequence ordered by time (records before views at equal times), and the
-    latest record by (timestamp, partition, offset) seen so far is carried
-    forward with a running max. The running max uses time slices, so a very
-    popular product is spread over many tasks.
+def named_product_count_updates(views: DataFrame, catalogue_records: DataFrame) -> DataFrame:
+    """After every view, its product's running count, labelled with the name valid at the view's time.
+
+    Catalogue records and views of a product are merged into one sequence ordered
+    by time (records before views at equal times). One pass over it counts the
+    views and carries the latest record by (timestamp, partition, offset) forward.
     """
     record = F.struct("updated_at", F.col("partition").alias("p"),
                       F.col("offset").alias("o"), "product_name")
     catalogue_side = catalogue_records.select(
         "product_id", F.col("updated_at").alias("ts"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("string").alias("topic"), "partition", "offset",
-        F.lit(None).cast("bigint").alias("view_count"), record.alias("_record"))
-    view_side = changelog.select(
+        F.lit(None).cast("string").alias("topic"), "partition", "offset", record.alias("_record"))
+    view_side = views.where(F.col("product_id").isNotNull()).select(
         "product_id", "ts", F.lit(1).alias("_kind"), "topic", "partition", "offset",
-        "view_count", F.lit(None).cast(catalogue_side.schema["_record"].dataType).alias("_record"))
-    merged = catalogue_side.unionByName(view_side)
+        F.lit(None).cast(catalogue_side.schema["_record"].dataType).alias("_record"))
     carried = running_aggregates(
-        merged, ["product_id"], ["ts", "_kind", "topic", "partition", "offset"],
-        [Measure("_as_of", "max", F.col("_record"))])
+        catalogue_side.unionByName(view_side), ["product_id"],
+        ["ts", "_kind", "topic", "partition", "offset"],
+        [Measure("view_count", "sum", F.col("_kind").cast("bigint")),
+         Measure("_as_of", "max", F.col("_record"))])
     name = F.col("_as_of.product_name")
     return (carried.where(F.col("_kind") == 1)
             .select("product_id", "topic", "partition", "offset", "ts", "view_count",

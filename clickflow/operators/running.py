@@ -2,25 +2,18 @@
 
 A changelog ("the value of the key after each record") is a running
 aggregate over a window partitioned by the key. Written directly, one task
-would sort every row of the hottest key. Here each key is cut into fixed
-event-time slices:
-
-1. within each (key, slice), a running aggregate in record order, together
-   with the slice total (one shuffle of the input, on key and slice);
-2. per key, an exclusive prefix over the slice totals (a small table with one
-   row per key and slice);
-3. the prefix joined back on (key, slice) and combined with the in-slice value.
-
-The in-slice result feeds both the slice totals and the final join, so it is
-checkpointed once into the session's checkpoint folder: the input (often a
-parsed and de-duplicated log) is computed a single time. Slices are wide, so
-most keys have few of them and the prefix table is far smaller than the input.
-Adaptive execution can then send it to the checkpointed rows, which stay put.
-
-Each sort handles at most one slice of one key or the slice totals of one
-key, so the work per task is bounded by the slice width and the time span,
-not by the size of the key. Record order must begin with the event time the
-slices are cut from, and key columns must not be null.
+would sort every row of the hottest key. Here the rows are first sorted into
+ranges of about equal size, by key and record order, whatever the keys:
+
+1. within each (range, key), a running aggregate in record order;
+2. for keys that reach over several ranges, the totals of their earlier ranges.
+   Only one key can cross from a range into the next, so these are fewer rows
+   than there are ranges;
+3. these totals, sent to all tasks, are combined with the running values.
+
+So no task holds more of a key than a range, even if all of its rows fall into
+one second. The ranges are checkpointed once into the session's checkpoint
+folder, so the input (often a parsed and de-duplicated log) is computed a single time.
 """
 
 from __future__ import annotations
@@ -53,8 +46,8 @@ def _agg(kind: str, c: Column) -> Column:
 
 def _combine(kind: str, before: Column, within: Column) -> Column:
     if kind == "sum":
-        return F.coalesce(before, F.lit(0)) + within
-    # greatest() skips nulls, so a key's first slice keeps its in-slice value.
+        return F.when(before.isNull(), within).otherwise(before + F.coalesce(within, F.lit(0)))
+    # greatest() skips nulls, so a key's first range keeps its own values.
     return F.greatest(before, within)
 
 
@@ -63,43 +56,30 @@ def time_slice(ts: Column, slice_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(slice_seconds * 1_000_000))
 
 
-def running_aggregates(df: DataFrame, keys: list[str], order: list[Column | str],
-                       measures: list[Measure], ts: str = "ts",
-                       slice_seconds: int = DEFAULT_SLICE_SECONDS,
-                       slice_by: Column | None = None,
-                       include_current: bool = True) -> DataFrame:
+def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
+                       measures: list[Measure], include_current: bool = True) -> DataFrame:
     """Add one column per measure: its running value per key, in ``order``, up to
     and including the row (or only over earlier rows, when ``include_current``
     is false). Key columns must be non-null.
-
-    Slices are event-time intervals of ``slice_seconds`` by default; ``slice_by``
-    may give any other slice index that never decreases along ``order``.
     """
-    slice_index = slice_by if slice_by is not None else time_slice(F.col(ts), slice_seconds)
-    sliced = df.withColumn("_slice", slice_index)
-    slice_keys = [*keys, "_slice"]
+    checkpoint_root(df.sparkSession)
+    ranged = (df.repartitionByRange(*keys, *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
     last_row = Window.currentRow if include_current else -1
-    in_slice = (Window.partitionBy(*slice_keys).orderBy(*order)
+    in_range = (Window.partitionBy("_range", *keys).orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, last_row))
-    whole_slice = Window.partitionBy(*slice_keys)
-    windowed = sliced.select(
-        "*",
-        *[_agg(m.kind, m.expr).over(in_slice).alias(f"_in_{m.name}") for m in measures],
-        *[_agg(m.kind, m.expr).over(whole_slice).alias(f"_tot_{m.name}") for m in measures],
-    )
-    checkpoint_root(df.sparkSession)
-    windowed = windowed.checkpoint(eager=True)
-    totals = windowed.groupBy(*slice_keys).agg(
-        *[F.max(f"_tot_{m.name}").alias(f"_tot_{m.name}") for m in measures])
-    earlier = (Window.partitionBy(*keys).orderBy("_slice")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    bases = totals.select(
-        *slice_keys,
+    of_key = Window.partitionBy(*keys).orderBy("_range")
+    earlier = of_key.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*keys, "_range").agg(
+        *[_agg(m.kind, m.expr).alias(f"_tot_{m.name}") for m in measures])
+    carried = totals.select(
+        *keys, "_range", F.row_number().over(of_key).alias("_nth"),
         *[_agg(m.kind, F.col(f"_tot_{m.name}")).over(earlier).alias(f"_before_{m.name}")
-          for m in measures],
-    )
-    joined = windowed.join(bases, slice_keys, "inner")
-    return joined.select(
+          for m in measures]).where(F.col("_nth") > 1).drop("_nth")
+    running = ranged.select(
+        "*", *[_agg(m.kind, m.expr).over(in_range).alias(f"_in_{m.name}") for m in measures])
+    # Fewer rows than ranges, as only one key crosses from each range into the next.
+    return running.join(F.broadcast(carried), [*keys, "_range"], "left").select(
         *df.columns,
         *[_combine(m.kind, F.col(f"_before_{m.name}"), F.col(f"_in_{m.name}")).alias(m.name)
           for m in measures],

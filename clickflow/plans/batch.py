@@ -34,10 +34,10 @@ def _written(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
 # Decoding and extraction
 
 def decode_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes events and rejects to two tables in a new folder and returns the events."""
+    """Writes events and rejects to a new folder and returns the events."""
     folder = run_folder(spark, "decoded-log")
-    decode.write_decoded(_log(spark, tables_dir), f"{folder}/events", f"{folder}/rejects")
-    return spark.read.parquet(f"{folder}/events")
+    decode.write_decoded(_log(spark, tables_dir), folder)
+    return decode.read_decoded(spark, folder)[0]
 
 
 def rejected_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,9 +144,8 @@ def named_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def named_product_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    changelog = products.product_view_count_changelog(decode.view_events(_log(spark, tables_dir)))
     return products.named_product_count_updates(
-        changelog, catalogue.catalogue_records(_products(spark, tables_dir)))
+        decode.view_events(_log(spark, tables_dir)), catalogue.catalogue_records(_products(spark, tables_dir)))
 
 
 def product_count_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from brute import decode_value
 from clickflow.functions import payload
 from clickflow.operators import decode
 from clickflow.sources.topics import ENVELOPE_SCHEMA
+from compare import spark_rows
 
 # Made-up payloads covering each decoding rule.
 ODD_VALUES = [
@@ -105,15 +106,24 @@ def test_strict_decoding_fails_naming_a_record(spark):
 def test_a_value_must_be_exactly_one_object(spark):
     # Values made up for the test.
     values = {'{"a":1}': True, ' {"a":1}\n': True, '{"a":1} junk}': False, '{"a":1}{"b":2}': False,
-              '{"a":1},{"b":2}': False, '[1]': False, 'null': False, '': False}
+              '{"a":1},{"b":2}': False, '{"logger_name":"x"},23]': False, '[1]': False, 'null': False, '': False}
     rows = spark.createDataFrame([(v,) for v in values], "v string")
-    got = rows.select("v", F.schema_of_variant(payload.one_json_value(F.col("v")))
-                      .startswith("OBJECT").alias("ok")).collect()
+    got = payload.with_json_value(rows, F.col("v")).select(
+        "v", F.schema_of_variant("_json").startswith("OBJECT").alias("ok")).collect()
     assert {r.v: bool(r.ok) for r in got} == values
 
 
 def test_identifiers_are_cut_not_rounded(spark):
-    values = {"7.9999999999999999999": 7, "-7.5": -7, '"7\\n"': None, '"7"': 7, "9007199254740993": 9007199254740993}
-    rows = spark.createDataFrame([(v,) for v in values], "v string")
-    got = rows.select("v", payload.json_integer(F.parse_json("v")).alias("n")).collect()
+    values = {"7.9999999999999999999": 7, "-7.5": -7, '"7\\n"': None, '"7"': 7, "9007199254740993": 9007199254740993,
+              "7." + "9" * 44: 7, "-7." + "9" * 44: -7, "1.5e3": 1500}
+    rows = spark.createDataFrame([(v, f'{{"n":{v}}}') for v in values], "v string, text string")
+    got = rows.select("v", payload.json_integer(F.parse_json("v"), F.col("text"), "n").alias("n")).collect()
     assert {r.v: r.n for r in got} == values
+
+
+def test_events_and_rejects_are_written_together(spark, scratch):
+    log = spark.createDataFrame(_rows(ODD_VALUES) * 2, ENVELOPE_SCHEMA)
+    decode.write_decoded(log, f"{scratch}/log")
+    events, rejects = decode.read_decoded(spark, f"{scratch}/log")
+    assert spark_rows(events) == spark_rows(decode.decode_log_records(log))
+    assert spark_rows(rejects) == spark_rows(decode.rejected_log_records(log))
