@@ -92,7 +92,7 @@ def json_integer(field: Column, text: Column, name: str) -> Column:
 
 def json_integer_is_bad(field: Column, number: Column) -> Column:
     """True when the field is present, not JSON null, and not a usable integer."""
-    return field.isNotNull() & (json_type(field) != "VOID") & number.isNull()
+    return number.isNull() & field.isNotNull() & (json_type(field) != "VOID")
 
 
 def json_text(field: Column) -> Column:
@@ -100,11 +100,11 @@ def json_text(field: Column) -> Column:
     return F.try_variant_get(field, "$", "string")
 
 
-def reject_reason(value: Column, payload: Column, event_id: Column, product_id: Column) -> Column:
-    """First failing check of a record, or null when it decodes. The ids are those of json_integer."""
+def reject_reason(payload: Column, logger_name: Column, event_id: Column, product_id: Column) -> Column:
+    """First failing check of a record, given its payload and typed fields; null when it decodes."""
     return (
-        F.when(value.isNull() | payload.isNull(), F.lit(UNPARSEABLE))
-        .when(json_text(payload["logger_name"]).isNull(), F.lit(NO_LOGGER))
+        F.when(payload.isNull(), F.lit(UNPARSEABLE))
+        .when(logger_name.isNull(), F.lit(NO_LOGGER))
         .when(json_integer_is_bad(payload["eventId"], event_id) | json_integer_is_bad(payload["productId"], product_id),
               F.lit(BAD_ID))
     )

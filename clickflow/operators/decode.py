@@ -39,16 +39,16 @@ def parse_records(records: DataFrame) -> DataFrame:
     parsed = P.with_payload(records.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value"))
     payload, text = F.col("_payload"), F.col("_text")
-    event_id = P.json_integer(payload["eventId"], text, "eventId")
-    product_id = P.json_integer(payload["productId"], text, "productId")
-    return parsed.select(
-        "topic", "partition", "offset", "ts", "value", "_text", "_payload",
-        P.reject_reason(F.col("value"), payload, event_id, product_id).alias("reason"),
-        event_id.alias("event_id"),
+    # A generator again, so that filters and projections share the typed fields.
+    typed = parsed.select("*", F.inline(F.array(F.struct(
+        P.json_integer(payload["eventId"], text, "eventId").alias("event_id"),
         P.json_text(payload["logger_name"]).alias("logger_name"),
-        product_id.alias("product_id"),
-        P.json_text(payload["browserHash"]).alias("browser_hash"),
-    )
+        P.json_integer(payload["productId"], text, "productId").alias("product_id"),
+        P.json_text(payload["browserHash"]).alias("browser_hash")))))
+    return typed.select(
+        "topic", "partition", "offset", "ts", "value", "_text", "_payload",
+        P.reject_reason(payload, F.col("logger_name"), F.col("event_id"), F.col("product_id")).alias("reason"),
+        "event_id", "logger_name", "product_id", "browser_hash")
 
 
 def decoded_rows(records: DataFrame, where: Column | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ..session import run_folder
 from ..sources.topics import LOG_RECORDS, PRODUCT_RECORDS, read_topic_stream
-from ..streaming import alerts, jobs, snapshots
-from ..streaming.tables import read_appended, read_last_batch, read_latest
+from ..streaming import alerts, jobs, processors, requests, snapshots
+from ..streaming.tables import read_appended, read_latest
 
 
 # Files per micro-batch for the consumer jobs, which read in bounded batches.
@@ -88,10 +88,10 @@ def state_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_named_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts, named, cp = _folders(spark, "named-counts", "counts", "named", "checkpoint")
-    jobs.named_product_counts(_log_stream(spark, tables_dir), tables_dir,
-                              f"{PRODUCT_RECORDS}.parquet", counts, named, cp, spark)
-    return read_last_batch(spark, named, jobs.NAMED_COUNTS_SCHEMA)
+    named, cp = _folders(spark, "named-counts", "named", "checkpoint")
+    catalogue = read_topic_stream(spark, tables_dir, f"{PRODUCT_RECORDS}.parquet")
+    jobs.named_product_counts(_log_stream(spark, tables_dir), catalogue, named, cp)
+    return read_latest(spark, named, jobs.NAMED_COUNTS_SCHEMA, ["product_id"])
 
 
 def stream_captcha_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,3 +148,25 @@ def stream_product_count_snapshots(spark: SparkSession, tables_dir: str) -> Data
     table, state, cp = _folders(spark, "count-snapshots", "snapshots", "state", "checkpoint")
     snapshots.product_count_snapshots(spark, _log_stream(spark, tables_dir), table, state, cp)
     return read_appended(spark, table, snapshots.SNAPSHOT_SCHEMA)
+
+
+def stream_captcha_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes a text file per alerted browser, as the action."""
+    a, v, s, sent, files, cp = _folders(spark, "captcha-requests", "alerts", "verified", "status",
+                                        "requests", "texts", "checkpoint")
+    requests.captcha_requests(_log_stream(spark, tables_dir), requests.RequestFiles(files), a, v, s, sent, cp)
+    return requests.read_requests(spark, sent)
+
+
+def stream_active_browsers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, cp = _folders(spark, "active-browsers", "browsers", "checkpoint")
+    processors.active_browsers(_log_stream(spark, tables_dir), table, cp)
+    return read_latest(spark, table, processors.ACTIVE_SCHEMA, ["browser_hash"])
+
+
+def stream_keyed_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's views by hour of the day, over both log topics."""
+    table, cp = _folders(spark, "views-by-hour", "hours", "checkpoint")
+    records = read_topic_stream(spark, tables_dir, f"{LOG_RECORDS}.parquet", topics="logs,logs-eu")
+    processors.views_by_hour(records, table, cp)
+    return read_latest(spark, table, processors.HOURS_SCHEMA, ["product_id"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ENVELOPE_SCHEMA = (
     "key binary, value binary, topic string, `partition` int, `offset` bigint, "
@@ -50,9 +51,12 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, path: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      topics: str | None = None) -> DataFrame:
     """A topic folder of envelope Parquet files as a stream, from the earliest file.
 
+    ``topics`` names the topics to read, separated by commas; by default all are read.
+
     The file source plays the part of a topic subscription: each micro-batch
     takes files not yet seen, and the checkpoint records which were read.
     """
@@ -61,4 +65,5 @@ def read_topic_stream(spark: SparkSession, path: str, file_glob: str | None = No
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    records = reader.parquet(path)
+    return records if topics is None else records.where(F.col("topic").isin(topics.split(",")))

@@ -12,14 +12,14 @@ left off.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import time_of_day, utf8_text
 from ..operators import captcha, catalogue, decode, products
 from ..sources.topics import RECORD_KEY
-from .tables import (DELETED_COLUMN, read_batches, read_previous_batch, run_stream,
-                     write_batch)
+from .distinct import distinct_stream
+from .tables import DELETED_COLUMN, read_batches, run_stream, write_batch
 
 DECODED_SCHEMA = ("topic string, `partition` int, `offset` bigint, ts timestamp, "
                   "event_id bigint, logger_name string, product_id bigint, browser_hash string")
@@ -42,15 +42,6 @@ CATALOGUE_SCHEMA = (f"product_id bigint, product_name string, updated_at timesta
 CAPTCHA_TOPIC_SCHEMA = ("key binary, value binary, topic string, source_topic string, "
                         "source_partition int, source_offset bigint, ts timestamp")
 
-def distinct_stream(records: DataFrame) -> DataFrame:
-    """Each record of a stream once, however late and in whatever order copies arrive.
-
-    The state holds the key of every record read so far (topic, partition and
-    offset), spread over all state partitions. It has no time limit: any limit
-    would count a later redelivery again.
-    """
-    return records.dropDuplicates(RECORD_KEY)
-
 
 def commit_positions(records: DataFrame, positions_table: str, batch_id: int) -> None:
     """Commit the next offset of every topic partition the batch read."""
@@ -138,14 +129,14 @@ def committed_positions(spark, positions_table: str) -> DataFrame:
             .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")))
 
 
-def decoded_stream(records: DataFrame) -> DataFrame:
-    """Decoded rows of a stream, one per record, with view and verification flags."""
-    return decode.decoded_rows(distinct_stream(records))
+def decoded_stream(records: DataFrame, where: Column, *columns: str) -> DataFrame:
+    """Some columns of a stream's decoded rows, one row per record."""
+    return distinct_stream(decode.decoded_rows(records, where).select(*RECORD_KEY, *columns))
 
 
 def product_view_counts(records: DataFrame, counts_table: str, checkpoint: str, **trigger):
     """Keep an all-time view count per product; each batch upserts the changed counts."""
-    views = decoded_stream(records).where(F.col("is_view") & F.col("product_id").isNotNull())
+    views = decoded_stream(records, F.col("is_view") & F.col("product_id").isNotNull(), "product_id")
     counts = views.groupBy("product_id").agg(F.count("*").alias("view_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -153,37 +144,37 @@ def product_view_counts(records: DataFrame, counts_table: str, checkpoint: str,
     return run_stream(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, **trigger)
 
 
-def named_product_counts(records: DataFrame, catalogue_path: str, catalogue_glob: str | None,
-                         counts_table: str, named_table: str, checkpoint: str, spark, **trigger):
-    """Labelled product counts, with the catalogue re-read every micro-batch.
+def named_product_counts(records: DataFrame, product_records: DataFrame, named_table: str,
+                         checkpoint: str, **trigger):
+    """Keep labelled product counts current from the log and the catalogue topic.
 
-    Each batch upserts its changed counts into the counts table and writes a
-    full labelled snapshot to the named table: the previous snapshot's counts
-    with this batch's changes applied, labelled with the catalogue as it
-    stands, so renames and deletions reach every product without restarting
-    the job. A batch reads only the previous snapshot, never the whole history.
+    Both topics feed one aggregation per product, which keeps its count and its latest
+    catalogue record by (timestamp, partition, offset). A change on either side writes the
+    product's row anew, so renames, deletions and re-additions need no further view.
     """
-    views = decoded_stream(records).where(F.col("is_view") & F.col("product_id").isNotNull())
-    counts = views.groupBy("product_id").agg(F.count("*").alias("view_count"))
+    views = decoded_stream(records, F.col("is_view") & F.col("product_id").isNotNull(), "product_id")
+    name = F.struct("updated_at", "partition", "offset", "product_name")
+    names = catalogue.catalogue_records(product_records).select(
+        "product_id", F.lit(0).cast("bigint").alias("views"), name.alias("name"))
+    both = names.unionByName(views.select(
+        "product_id", F.lit(1).cast("bigint").alias("views"),
+        F.lit(None).cast(names.schema["name"].dataType).alias("name")))
+    counts = both.groupBy("product_id").agg(F.sum("views").alias("view_count"),
+                                            F.max("name").alias("name"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, counts_table, batch_id)
-        reader = spark.read
-        if catalogue_glob:
-            reader = reader.option("pathGlobFilter", catalogue_glob)
-        current = catalogue.catalogue_latest(reader.parquet(catalogue_path))
-        earlier = read_previous_batch(spark, named_table, NAMED_COUNTS_SCHEMA, batch_id)
-        all_counts = (earlier.select("product_id", "view_count")
-                      .join(batch.select("product_id"), "product_id", "left_anti")
-                      .unionByName(batch.select("product_id", "view_count")))
-        write_batch(products.named_product_counts(all_counts, current), named_table, batch_id)
+        latest, count = F.col("name.product_name"), F.col("view_count")
+        write_batch(batch.where(count > 0).select(
+            "product_id", latest.alias("product_name"), "view_count",
+            products.product_label(latest, count).alias("label")), named_table, batch_id)
     return run_stream(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, **trigger)
 
 
 def captcha_status(records: DataFrame, status_table: str, checkpoint: str, **trigger):
     """Keep each browser's captcha status; each batch upserts the changed browsers."""
-    events = decoded_stream(records).where(
-        (F.col("is_view") | F.col("is_verification")) & F.col("browser_hash").isNotNull())
+    events = decoded_stream(
+        records, (F.col("is_view") | F.col("is_verification")) & F.col("browser_hash").isNotNull(),
+        "browser_hash", "is_view", "is_verification")
     status = events.groupBy("browser_hash").agg(
         F.count_if("is_view").alias("view_count"),
         F.bool_or("is_verification").alias("verified"))
@@ -204,7 +195,8 @@ def browser_activity(records: DataFrame, activity_table: str, checkpoint: str,
     from one of a slower partition. Windows stay in the state store instead,
     and no view is dropped.
     """
-    views = decoded_stream(records).where(F.col("is_view") & F.col("browser_hash").isNotNull())
+    views = decoded_stream(records, F.col("is_view") & F.col("browser_hash").isNotNull(),
+                           "browser_hash", "ts")
     counts = views.groupBy(
         "browser_hash", F.window("ts", f"{size_seconds} seconds", f"{slide_seconds} seconds")
         .alias("w")).agg(F.count("*").alias("view_count"))

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import decode, products
-from .jobs import commit_positions, distinct_stream
+from .distinct import distinct_stream
+from .jobs import commit_positions
 from .tables import BATCH_COLUMN, read_batch, read_batches, run_stream, write_batch
 
 SNAPSHOT_SCHEMA = "tick timestamp, product_id bigint, view_count bigint"

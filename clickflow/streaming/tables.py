@@ -44,23 +44,6 @@ def read_batch(spark: SparkSession, table: str, schema: str, batch_id: int) -> D
             .drop(BATCH_COLUMN))
 
 
-def read_previous_batch(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
-    """The rows written by the latest batch before ``batch_id`` (for tables that
-    hold a full snapshot per batch); empty when there is none."""
-    rows = read_batches(spark, table, schema).where(F.col(BATCH_COLUMN) < batch_id)
-    # One number: the id of the latest earlier batch that wrote this table.
-    latest = rows.select(F.max(BATCH_COLUMN)).first()[0]
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return rows.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
-
-
-def read_last_batch(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The rows of the latest batch written (for tables that hold a full
-    snapshot per batch)."""
-    return read_previous_batch(spark, table, schema, 1 << 62)
-
-
 def read_latest(spark: SparkSession, table: str, schema: str, keys: list[str],
                 before: int | None = None) -> DataFrame:
     """An upsert table: per key, the row of the latest batch, unless deleted.
