@@ -18,21 +18,31 @@ from clickflow.session import run_folder
 
 #: Share of all tokens that the mixture holds.
 BUDGET = 0.9
+#: Documents handed to a Python worker at once. Spark's default of 10,000 takes some 30 MB for each of several copies.
+ROWS_AT_ONCE = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in small batches from here on."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
+    small_batches(spark)
     found = identify_languages(docs, fit_languages(docs.where(~held_out())))
     return found.where("accepted").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies: 5-word shingles, Jaccard similarity 0.8 or more."""
+    small_batches(spark)
     return first_of_groups(docs, n=5, percent=80)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of 50 words or more that occur more than once, and documents of which nothing is left."""
+    small_batches(spark)
     cut = remove_repeats(docs, window=50)
     return cut.where("n_removed = 0 or n_removed < n_words").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
@@ -44,6 +54,7 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize all texts and pack them, with their token ids, into sequences of 2048 tokens."""
+    small_batches(spark)
     return pack_pieces(token_pieces(docs, word_tokenizer(), with_ids=True))
 
 
