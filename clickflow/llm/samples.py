@@ -27,7 +27,8 @@ def sample_of_each(rows: DataFrame, label: str, n: int, key: str) -> DataFrame:
     hashed = rows.withColumn("_hash", row_key(key))
     place = F.row_number().over(Window.partitionBy(label).orderBy("_hash"))
     last = hashed.select(label, "_hash").distinct().withColumn("_place", place).where(F.col("_place") <= n).groupBy(label).agg(F.max("_hash").alias("_last"))
-    chosen = hashed.join(last, label).where("_hash <= _last").dropDuplicates([label, "_hash"])
+    # One row per label; without the hint, all texts of a label would move to one task.
+    chosen = hashed.join(F.broadcast(last), label).where("_hash <= _last").dropDuplicates([label, "_hash"])
     return chosen.orderBy("_hash", label).drop("_hash", "_last")
 
 
