@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 # JSON type can be checked before it is converted.
 PAYLOAD_FIELDS = ("eventId", "productId", "logger_name", "browserHash", "level", "message")
 
-_PAYLOAD_STRUCT = "struct<" + ", ".join(f"`{f}`: variant" for f in PAYLOAD_FIELDS) + ">"
-
 # Reasons a record is quarantined, in the order they are checked.
 UNPARSEABLE = "unparseable"
 NO_LOGGER = "no_logger"
@@ -46,14 +44,16 @@ def with_json_value(rows: DataFrame, text: Column) -> DataFrame:
     return parsed.select(*rows.columns, "_text", value.alias("_json"))
 
 
-def with_payload(records: DataFrame) -> DataFrame:
+def with_payload(records: DataFrame, more_fields: tuple[str, ...] = ()) -> DataFrame:
     """Add ``_text`` (the value as text) and ``_payload`` (struct of the payload
-    fields as variants; null unless the value is UTF-8 text of one JSON object).
+    fields, and of any ``more_fields``, as variants; null unless the value is
+    UTF-8 text of one JSON object).
 
     The struct comes out of a generator too, so later filters and projections
     read its fields instead of taking them from the object again.
     """
-    obj = F.try_variant_get("_json", "$", _PAYLOAD_STRUCT)
+    fields = ", ".join(f"`{f}`: variant" for f in PAYLOAD_FIELDS + more_fields)
+    obj = F.try_variant_get("_json", "$", f"struct<{fields}>")
     parsed = with_json_value(records, F.col("value").cast("string"))
     return parsed.select(*records.columns, "_text", F.inline(F.array(F.struct(obj.alias("_payload")))))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import bytes_to_long, long_to_bytes
+from .running import Measure, running_aggregates
 
 CATALOGUE_TOPIC = "products"
 CATALOGUE_COLUMNS = ["product_id", "product_name", "updated_at"]
@@ -47,6 +48,28 @@ def catalogue_latest(product_records: DataFrame) -> DataFrame:
             .select(*CATALOGUE_COLUMNS))
 
 
+def catalogue_history(product_records: DataFrame) -> DataFrame:
+    """Every name that a product has carried, from ``valid_from`` until just before ``valid_to``.
+
+    ``valid_to`` is null for names still in use. Of a product's records with the
+    same time only the last counts, and one that repeats the current name (or
+    deletes a deleted product) changes nothing. Two running aggregates look up the
+    record before each record and the change after each change, so a product that
+    is renamed all the time is spread over many tasks.
+    """
+    record = F.struct("updated_at", "product_name")
+    versions = catalogue_records(product_records).groupBy("product_id", "updated_at").agg(
+        F.max(F.struct("partition", "offset", "product_name"))["product_name"].alias("product_name"))
+    changes = running_aggregates(
+        versions, ["product_id"], ["updated_at"], [Measure("_before", "max", record)],
+        include_current=False).where(~F.col("_before.product_name").eqNullSafe(F.col("product_name")))
+    periods = running_aggregates(
+        changes.drop("_before"), ["product_id"], [F.desc("updated_at")],
+        [Measure("valid_to", "min", F.col("updated_at"))], include_current=False)
+    return periods.where(F.col("product_name").isNotNull()).select(
+        "product_id", "product_name", F.col("updated_at").alias("valid_from"), "valid_to")
+
+
 def publish_catalogue(catalogue: DataFrame, topic: str = CATALOGUE_TOPIC) -> DataFrame:
     """Catalogue rows as keyed topic records: 8-byte id key, UTF-8 name value."""
     return catalogue.select(long_to_bytes(F.col("product_id")).alias("key"),

@@ -29,3 +29,21 @@ SELECT unhex(lpad(hex(product_id), 16, '0')) AS key, encode(product_name) AS val
        'products' AS topic
 FROM catalogue_latest
 """
+
+CATALOGUE_HISTORY_SQL = "WITH " + CATALOGUE_CTE + """,
+versions AS (
+    SELECT product_id, updated_at, decode(value) AS product_name FROM catalogue_keyed
+    QUALIFY row_number() OVER (PARTITION BY product_id, updated_at
+                               ORDER BY "partition" DESC, "offset" DESC) = 1
+),
+changes AS (
+    SELECT * FROM versions
+    QUALIFY product_name IS DISTINCT FROM lag(product_name) OVER (PARTITION BY product_id ORDER BY updated_at)
+),
+periods AS (
+    SELECT product_id, product_name, updated_at AS valid_from,
+           lead(updated_at) OVER (PARTITION BY product_id ORDER BY updated_at) AS valid_to
+    FROM changes
+)
+SELECT * FROM periods WHERE product_name IS NOT NULL
+"""

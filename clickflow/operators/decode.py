@@ -16,6 +16,9 @@ from ..sources.topics import RECORD_KEY, distinct_records
 
 VIEW_MARKER = "ViewProductEvent"
 VERIFICATION_MARKER = "BrowserCaptchaVerified"
+CART_MARKER = "AddToCartEvent"
+CHECKOUT_MARKER = "CheckoutStartedEvent"
+LOGIN_MARKER = "LoginEvent"
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "ts", "event_id", "logger_name",
                    "product_id", "browser_hash"]
@@ -30,14 +33,15 @@ class UndecodableRecordsError(RuntimeError):
     """Raised by strict decoding when at least one record cannot be decoded."""
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, more_fields: tuple[str, ...] = ()) -> DataFrame:
     """Per delivered row: envelope, event time, decoded fields and reject reason.
+    ``_payload`` also holds the payload's ``more_fields``.
 
     No de-duplication happens here; callers filter and project first and then
     de-duplicate the narrow result.
     """
     parsed = P.with_payload(records.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value"))
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value"), more_fields)
     payload, text = F.col("_payload"), F.col("_text")
     # A generator again, so that filters and projections share the typed fields.
     typed = parsed.select("*", F.inline(F.array(F.struct(
@@ -154,6 +158,24 @@ def browser_events(records: DataFrame) -> DataFrame:
                                         "is_verification"))
 
 
+def shopping_events(records: DataFrame) -> DataFrame:
+    """Views, cart events and checkouts with a browser, one row per record, with a flag for each."""
+    logger = F.col("logger_name")
+    flags = {"is_view": VIEW_MARKER, "is_cart": CART_MARKER, "is_checkout": CHECKOUT_MARKER}
+    rows = decoded_rows(records, F.col("browser_hash").isNotNull()).select(
+        "topic", "partition", "offset", "ts", "product_id", "browser_hash",
+        *[logger.contains(marker).alias(flag) for flag, marker in flags.items()])
+    return distinct_records(rows.where("is_view or is_cart or is_checkout"))
+
+
+def failed_logins(records: DataFrame) -> DataFrame:
+    """Failed logins with the address that they came from (null when it wasn't logged)."""
+    rows = parse_records(records, ("remoteIP",)).where(
+        F.col("reason").isNull() & F.col("logger_name").contains(LOGIN_MARKER))
+    return distinct_records(rows.select("topic", "partition", "offset", "ts",
+                                        P.json_text(F.col("_payload")["remoteIP"]).alias("remote_ip")))
+
+
 def browser_keyed_log(records: DataFrame, topics: str, partitions: int,
                       topic: str = "logs-by-browser") -> DataFrame:
     """Events of the listed topics (comma-separated) as records of one topic keyed by browser.
@@ -202,6 +224,6 @@ def level_is_error(text: Column) -> Column:
 __all__ = [
     "RECORD_KEY", "parse_records", "decoded_rows", "decode_log_records",
     "rejected_log_records", "strict_decode_log_records", "reject_summary", "view_events",
-    "verification_events", "browser_events", "browser_keyed_log", "field_filter", "level_is_error",
+    "verification_events", "browser_events", "shopping_events", "failed_logins", "browser_keyed_log", "field_filter", "level_is_error",
     "UndecodableRecordsError",
 ]

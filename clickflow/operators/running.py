@@ -29,7 +29,7 @@ DEFAULT_SLICE_SECONDS = 3600
 
 @dataclass(frozen=True)
 class Measure:
-    """A running measure: ``kind`` is ``"sum"`` or ``"max"`` of ``expr``."""
+    """A running measure: ``kind`` is ``"sum"``, ``"max"`` or ``"min"`` of ``expr``."""
 
     name: str
     kind: str
@@ -41,14 +41,16 @@ def _agg(kind: str, c: Column) -> Column:
         return F.sum(c)
     if kind == "max":
         return F.max(c)
+    if kind == "min":
+        return F.min(c)
     raise ValueError(f"unsupported running measure {kind!r}")
 
 
 def _combine(kind: str, before: Column, within: Column) -> Column:
     if kind == "sum":
         return F.when(before.isNull(), within).otherwise(before + F.coalesce(within, F.lit(0)))
-    # greatest() skips nulls, so a key's first range keeps its own values.
-    return F.greatest(before, within)
+    # Both skip nulls, so a key's first range keeps its own values.
+    return F.least(before, within) if kind == "min" else F.greatest(before, within)
 
 
 def time_slice(ts: Column, slice_seconds: int) -> Column:
@@ -56,11 +58,12 @@ def time_slice(ts: Column, slice_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(slice_seconds * 1_000_000))
 
 
-def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
+def running_aggregates(df: DataFrame, keys: list[str], order: list[str | Column],
                        measures: list[Measure], include_current: bool = True) -> DataFrame:
     """Add one column per measure: its running value per key, in ``order``, up to
     and including the row (or only over earlier rows, when ``include_current``
-    is false). Key columns must be non-null.
+    is false). Key columns must be non-null. Descending columns in ``order`` make
+    it run from a key's last row to its first.
     """
     checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(*keys, *order)

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import captcha, catalogue, decode, logs, products, sequences, windows
+from ..operators import (captcha, catalogue, decode, logins, logs, products, sequences, shopping,
+                         windows)
 from ..session import run_folder
 from ..sources.sinks import write_topic
 from ..sources.topics import (CONSUMER_COMMITS, LOG_RECORDS, LOGIN_FAILURE_BATCHES,
@@ -104,12 +105,22 @@ def login_batch_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.login_batch_events(read_table(spark, tables_dir, LOGIN_FAILURE_BATCHES))
 
 
+def login_failure_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses of failed logins in the log and the exported batches, each with its worst five minutes."""
+    return logins.login_failure_sources(decode.failed_logins(_log(spark, tables_dir)),
+                                        login_batch_events(spark, tables_dir))
+
+
 # Catalogue
 
 def catalogue_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.catalogue_latest(_products(spark, tables_dir))
 
 
+def catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogue.catalogue_history(_products(spark, tables_dir))
+
+
 def publish_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the keyed catalogue records to a new topic folder and returns them."""
     records = catalogue.publish_catalogue(catalogue.catalogue_latest(_products(spark, tables_dir)))
@@ -168,6 +179,18 @@ def browser_product_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequences.browser_product_sequence(decode.view_events(_log(spark, tables_dir)))
 
 
+# Across products
+
+def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shopping.product_funnel(decode.shopping_events(_log(spark, tables_dir)),
+                                   catalogue.catalogue_latest(_products(spark, tables_dir)))
+
+
+def also_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shopping.also_viewed_products(decode.browser_events(_log(spark, tables_dir)),
+                                         catalogue.catalogue_latest(_products(spark, tables_dir)))
+
+
 # Windows
 
 def browser_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from __future__ import annotations
 
 import pytest
 
-from clickflow.operators import (captcha_sql, catalogue_sql, decode_sql, logs_sql, products_sql,
-                                 windows_sql)
+from clickflow.operators import (captcha_sql, catalogue_sql, decode_sql, logins_sql, logs_sql,
+                                 products_sql, shopping_sql, windows_sql)
 from clickflow.plans import batch
 from compare import diff
 
@@ -22,6 +22,10 @@ CASES = {
     "consumer_lag": (batch.consumer_lag, logs_sql.CONSUMER_LAG_SQL),
     "late_log_records": (batch.late_log_records, logs_sql.LATE_LOG_RECORDS_SQL),
     "login_batch_events": (batch.login_batch_events, logs_sql.LOGIN_BATCH_EVENTS_SQL),
+    "login_failure_sources": (batch.login_failure_sources, logins_sql.LOGIN_FAILURE_SOURCES_SQL),
+    "catalogue_history": (batch.catalogue_history, catalogue_sql.CATALOGUE_HISTORY_SQL),
+    "product_funnel": (batch.product_funnel, shopping_sql.PRODUCT_FUNNEL_SQL),
+    "also_viewed_products": (batch.also_viewed_products, shopping_sql.ALSO_VIEWED_PRODUCTS_SQL),
     "catalogue_latest": (batch.catalogue_latest, catalogue_sql.CATALOGUE_LATEST_SQL),
     "catalogue_upsert": (batch.catalogue_upsert, catalogue_sql.CATALOGUE_LATEST_SQL),
     "publish_catalogue": (batch.publish_catalogue, catalogue_sql.PUBLISHED_CATALOGUE_SQL),
