@@ -7,10 +7,13 @@ UTF-8 and a null value deletes the product. Per product the latest record by
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import bytes_to_long, long_to_bytes
+from ..sources.buckets import BucketedTable, remove_folder
 from .running import Measure, running_aggregates
 
 CATALOGUE_TOPIC = "products"
@@ -81,6 +84,13 @@ TABLE_SCHEMA = ("product_id bigint, product_name string, updated_at timestamp, "
                 "`partition` int, `offset` bigint")
 
 
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """The latest row per product of TABLE_SCHEMA, by (timestamp, partition, offset)."""
+    latest = rows.groupBy("product_id").agg(
+        F.max(F.struct("updated_at", "partition", "offset", "product_name")).alias("r"))
+    return latest.select("product_id", *[F.col(f"r.{c}").alias(c) for c in rows.columns[1:]])
+
+
 def merge_catalogue_batch(table: DataFrame, batch_records: DataFrame) -> DataFrame:
     """Merge one batch of catalogue records into a product table (TABLE_SCHEMA).
 
@@ -88,10 +98,7 @@ def merge_catalogue_batch(table: DataFrame, batch_records: DataFrame) -> DataFra
     whichever batch it came in. Deleted products stay as rows without a name, so
     merging an older batch again can't bring them back.
     """
-    changes = catalogue_records(batch_records).select(*table.columns)
-    latest = table.unionByName(changes).groupBy("product_id").agg(
-        F.max(F.struct("updated_at", "partition", "offset", "product_name")).alias("r"))
-    return latest.select("product_id", *[F.col(f"r.{c}").alias(c) for c in table.columns[1:]])
+    return _latest_rows(table.unionByName(catalogue_records(batch_records)))
 
 
 def current_products(table: DataFrame) -> DataFrame:
@@ -100,27 +107,25 @@ def current_products(table: DataFrame) -> DataFrame:
 
 
 def catalogue_upsert(spark: SparkSession, product_records: DataFrame, table_folder: str,
-                     batch_hours: int = 1) -> DataFrame:
+                     batch_hours: int = 1, buckets: int = 32) -> DataFrame:
     """Maintain a product table by merging the catalogue topic hour by hour.
 
     Batches are the records of each whole UTC hour (of ``batch_hours``), in time
-    order. Each merged version of the table is written to
-    ``<table_folder>/version=<batch start>`` and read back, so the next merge
-    starts from stored data rather than a growing lineage. Returns the final
-    version.
+    order. The topic is read once and laid out by batch. A merge reads its own
+    batch and the buckets of the table that hold its products, and rewrites only
+    those. ``table_folder`` may hold the table of an earlier run, which is carried
+    on; merging records again changes nothing. Returns the current products.
     """
-    seconds = batch_hours * 3600
-    stamped = product_records.withColumn(
-        "_batch", F.floor(F.unix_seconds("timestamp") / seconds) * seconds)
-    # One small row per batch that holds records: the loop below runs once per
-    # hour of catalogue history, whatever the number of records.
-    batches = sorted(r["_batch"] for r in stamped.select("_batch").distinct().collect())
-    table = spark.createDataFrame([], TABLE_SCHEMA)
-    for start in batches:
-        batch = product_records.where(
-            (F.col("timestamp") >= F.timestamp_seconds(F.lit(start)))
-            & (F.col("timestamp") < F.timestamp_seconds(F.lit(start + seconds))))
-        path = f"{table_folder}/version={start}"
-        merge_catalogue_batch(table, batch).write.mode("overwrite").parquet(path)
-        table = spark.read.schema(TABLE_SCHEMA).parquet(path)
-    return current_products(table)
+    table = BucketedTable(spark, table_folder, TABLE_SCHEMA, "product_id", buckets)
+    changes_folder = f"{table_folder}/changes-{uuid.uuid4().hex}"
+    batch = F.floor(F.unix_seconds("updated_at") / (batch_hours * 3600))
+    (catalogue_records(product_records).withColumn("batch", batch)
+     .hint("rebalance", "batch").write.partitionBy("batch").parquet(changes_folder))
+    changes = spark.read.schema(f"{TABLE_SCHEMA}, batch bigint").parquet(changes_folder)
+    # One small row per hour that holds records, with at most all names of buckets.
+    batches = changes.groupBy("batch").agg(F.collect_set(table.bucket()).alias("touched")).collect()
+    for part in sorted(batches):
+        news = changes.where(F.col("batch") == part.batch).drop("batch")
+        table.replace(_latest_rows(table.read(part.touched).unionByName(news)))
+    remove_folder(spark, changes_folder)
+    return current_products(table.read())

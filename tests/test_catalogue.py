@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from clickflow.operators import catalogue
+from clickflow.sources.buckets import BucketedTable
 from clickflow.sources.topics import ENVELOPE_SCHEMA
 from compare import spark_rows
 
@@ -60,3 +63,45 @@ def test_merging_an_older_batch_again_changes_nothing(spark):
     table = catalogue.merge_catalogue_batch(spark.createDataFrame([], catalogue.TABLE_SCHEMA), records)
     first = records.orderBy("timestamp").limit(2)
     assert spark_rows(catalogue.merge_catalogue_batch(table, first))[1] == spark_rows(table)[1]
+
+
+def test_an_existing_table_is_carried_on(spark, scratch):
+    folder = os.path.join(scratch, "table")
+    records = spark.createDataFrame(HISTORY, ENVELOPE_SCHEMA)
+    early = records.where(F.col("timestamp") < BASE + dt.timedelta(hours=2))
+    catalogue.catalogue_upsert(spark, early, folder, buckets=4)
+    for later in (records, early):  # the second run brings nothing but older records
+        merged = catalogue.catalogue_upsert(spark, later, folder, buckets=7)
+        assert spark_rows(merged)[1] == spark_rows(catalogue.catalogue_latest(records))[1]
+    assert BucketedTable(spark, folder, catalogue.TABLE_SCHEMA, "product_id").buckets == 4
+    assert not [name for name in os.listdir(folder) if not name.startswith("version=")]
+
+
+def test_a_merge_rewrites_only_the_buckets_it_changes(spark, scratch):
+    table = BucketedTable(spark, scratch, "id bigint, name string", "id", buckets=8)
+    rows = spark.range(100).select("id", F.lit("old").alias("name"))
+    table.replace(rows)
+    bucket = rows.where("id = 42").select(table.bucket()).first()[0]
+    changed = table.read([bucket]).withColumn("name", F.when(F.col("id") == 42, "new").otherwise(F.col("name")))
+    table.replace(changed)
+    assert [n for n in os.listdir(os.path.join(scratch, "version=1")) if n.startswith("bucket=")] \
+        == [f"bucket={bucket}"]
+    again = BucketedTable(spark, scratch, "id bigint, name string", "id")
+    assert {r.id for r in again.read().where("name = 'new'").collect()} == {42}
+    assert again.read().count() == 100
+
+
+def test_a_write_that_was_cut_off_changes_nothing(spark, scratch):
+    table = BucketedTable(spark, scratch, "id bigint, name string", "id", buckets=2)
+    for name in ("whole", "cut off"):
+        table.replace(spark.range(10).select("id", F.lit(name).alias("name")))
+    os.remove(os.path.join(scratch, "version=1", "_SUCCESS"))
+    table = BucketedTable(spark, scratch, "id bigint, name string", "id")
+    assert {r.name for r in table.read().collect()} == {"whole"}
+    table.replace(spark.range(10).select("id", F.lit("next").alias("name")))
+    assert {r.name for r in table.read().collect()} == {"next"}
+
+
+def test_an_empty_topic_makes_an_empty_table(spark, scratch):
+    records = spark.createDataFrame([], ENVELOPE_SCHEMA)
+    assert catalogue.catalogue_upsert(spark, records, os.path.join(scratch, "table")).count() == 0
