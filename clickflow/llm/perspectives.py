@@ -1,17 +1,24 @@
 """Dialogues as training examples, rendered once from the perspective of every participant.
 
 In a participant's perspective its own turns are those of the assistant, which are trained on, and all
-others are turns of users with their names. Turns are rendered before they are put together. A dialogue is put
+others are turns of users with their names. What was said can't forge a turn: where a text or a name has
+"<|", a backslash goes between the two signs, and one more where backslashes stand there already, so that
+taking one away gives the text back. Turns are rendered before they are put together. A dialogue is put
 together in chunks of CHUNK turn numbers, so that a very long one is never held by one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Turn numbers in a chunk of a dialogue.
 CHUNK = 64
 
 
+def _unmarked(text: Column) -> Column:
+    """Text in which nothing reads as the beginning of a mark."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def rotate_perspectives(turns: DataFrame, observers: tuple[str, ...] = ("system",), conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text") -> DataFrame:
     """Render each dialogue for every speaker in it, but for observers, who only give context.
 
@@ -21,10 +28,11 @@ def rotate_perspectives(turns: DataFrame, observers: tuple[str, ...] = ("system"
     speaker is a user without a name, never an assistant; a null text is empty. Each chunk has a row for
     every speaker of the whole dialogue, also where that speaker is silent.
     """
-    said = turns.select(F.col(conversation).alias("_in"), F.col(turn).cast("long").alias("_at"), F.col(speaker).cast("string").alias("_who"), F.coalesce(text, F.lit("")).alias("_said")).distinct()
+    said = turns.select(F.col(conversation).alias("_in"), F.col(turn).cast("long").alias("_at"), F.col(speaker).cast("string").alias("_who"), _unmarked(F.coalesce(text, F.lit(""))).alias("_said")).distinct()
     speakers = turns.select(F.col(conversation).alias("_in"), F.col(speaker).cast("string").alias("assistant")).where(F.col("assistant").isNotNull() & ~F.col("assistant").isin(*observers)).distinct()
+    name = F.translate(_unmarked(F.col("_who")), "\r\n", "  ")  # a name stays on its line
     own = F.coalesce(F.col("_who") == F.col("assistant"), F.lit(False))
-    head = F.when(own, F.lit("<|assistant|>\n")).when(F.col("_who").isin(*observers), F.concat(F.lit("<|"), "_who", F.lit("|>\n"))).otherwise(F.concat(F.lit("<|user|>"), F.coalesce(F.concat(F.lit(" "), "_who"), F.lit("")), F.lit("\n")))
+    head = F.when(own, F.lit("<|assistant|>\n")).when(F.col("_who").isin(*observers), F.concat(F.lit("<|"), "_who", F.lit("|>\n"))).otherwise(F.concat(F.lit("<|user|>"), F.coalesce(F.concat(F.lit(" "), name), F.lit("")), F.lit("\n")))
     rendered = said.join(speakers.withColumnRenamed("_in", "_of"), F.col("_in").eqNullSafe(F.col("_of"))).select("_in", "assistant", F.coalesce(F.floor(F.col("_at") / CHUNK), F.lit(0)).alias("chunk"), F.struct("_at", "_who", "_said", head.alias("head"), own.alias("own")).alias("turn"))
     chunks = rendered.groupBy("_in", "assistant", "chunk").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     whole = F.transform("turns", lambda t: F.concat(t["head"], t["_said"], F.lit("<|end|>\n")))

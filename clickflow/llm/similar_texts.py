@@ -266,6 +266,9 @@ def first_of_groups(documents: DataFrame, n: int = 5, percent: int = 80, lower:
     # Most rows are alone in their group; only the others are listed.
     others = rows.join(first, "_row", "left").select("_row", F.coalesce("stays", F.lit(False)).alias("stays"), "times").where("not stays or times > 1").checkpoint()
     others = F.broadcast(others) if others.count() <= SENT else others
-    keyed = documents.withColumn("_row", row_key(id_column, text_column))
-    repeated = keyed.join(others.where("stays"), "_row", "left_semi").dropDuplicates(["_row"])
-    return keyed.join(others, "_row", "left_anti").select(documents.columns).union(repeated.select(documents.columns))
+    key = "_row"
+    while key in map(str.lower, documents.columns):  # a column of the caller's
+        key = f"_{key}"
+    others, keyed = others.withColumnRenamed("_row", key), documents.withColumn(key, row_key(id_column, text_column))
+    repeated = keyed.join(others.where("stays"), key, "left_semi").dropDuplicates([key])
+    return keyed.join(others, key, "left_anti").select(documents.columns).union(repeated.select(documents.columns))

@@ -23,8 +23,20 @@ class WordTokenizer:
     def __init__(self, definition: str, with_spans: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
         self._with_spans = with_spans
+        self._check()
         self._forget()
 
+    def _check(self) -> None:
+        """Refuse a tokenizer that gives words other ids in a text than on their own."""
+
+        def ids(text: str) -> list[int]:
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+        words = ["The", "cat's", "hat", ",", "x=(7)", "Über", "and", "the", "end", "."]
+        apart = [i for word in words for i in ids(word.lower() if word.isascii() else word)]
+        if any(ids(text) != apart for text in ("The cat's\that, x=(7)\nÜber  and\v\fthe\r\nend.", " ".join(words) + " ")):
+            raise ValueError("the tokenizer must lower-case A-Z, drop white space and split there and before a final stop")
+
     def _forget(self) -> None:
         self._known = np.zeros(0, np.uint64)
         self._begin = self._length = np.zeros(0, np.int64)

@@ -27,7 +27,7 @@ from .words import Words, text_parts
 
 #: Labelled documents of either label that a model is fitted on, at most.
 SAMPLE = 2500
-#: Terms of a lexicon, at most: the ones in most toxic documents.
+#: Terms of a lexicon, at most, unless told otherwise: the ones in most toxic documents.
 TERMS = 200
 #: Shortest and longest term, and the shortest whose misspellings count, in letters.
 SHORTEST, LONGEST, LONG = 4, 12, 5
@@ -104,6 +104,13 @@ def compile_lexicon(terms: list[str]) -> Automaton:
     return Automaton(kind, out)
 
 
+def _quotation_marks(code: np.ndarray, letter: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places of quotation marks. A mark between two letters of a text is an apostrophe, as in "don't"."""
+    marks = np.flatnonzero(np.isin(code, [ord(c) for c in _QUOTES]))
+    apostrophe = letter[marks - 1] & letter[marks + 1] & ~np.isin(marks, offsets) & ~np.isin(marks + 1, offsets)
+    return marks[~apostrophe]
+
+
 def _matches(automaton: Automaton, texts: list[str]) -> np.ndarray:
     """Per text, what its matches sum up to: exact and misspelled ones, outside and inside quotations, and near others."""
     code = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -128,7 +135,7 @@ def _matches(automaton: Automaton, texts: list[str]) -> np.ndarray:
     found, how = found[order], how[order]
     doc = np.searchsorted(offsets, found, "right") - 1
     low, high = np.maximum(found - CONTEXT, offsets[doc]), np.minimum(found + CONTEXT, offsets[doc + 1])
-    marks = np.flatnonzero(np.isin(code, [ord(c) for c in _QUOTES])) if len(found) else found
+    marks = _quotation_marks(code, inside, offsets) if len(found) else found
     quoted = (np.searchsorted(marks, found) > np.searchsorted(marks, low)) & (np.searchsorted(marks, high) > np.searchsorted(marks, found))
     near = np.searchsorted(found, high) - np.searchsorted(found, low) > 1
     sums = [np.bincount(doc[some], minlength=len(texts)) for some in ((how == _EXACT) & ~quoted, (how == _MISSPELLED) & ~quoted, (how == _EXACT) & quoted, (how == _MISSPELLED) & quoted, near)]
@@ -146,7 +153,7 @@ def _parts(text: pa.Array) -> Iterator[list[str]]:
     yield held
 
 
-def learn_terms(texts: list[str], toxic: list[int]) -> list[str]:
+def learn_terms(texts: list[str], toxic: list[int], most: int = TERMS) -> list[str]:
     """Word beginnings that mark toxic texts: in several of them, and at least 20 times as common there as elsewhere."""
 
     def beginnings(text: str) -> set[str]:
@@ -162,7 +169,7 @@ def learn_terms(texts: list[str], toxic: list[int]) -> list[str]:
     goes_on = {b[:-1] for b, n in bad.items() if n >= 0.9 * bad.get(b[:-1], math.inf)}
     marks = {b for b, n in bad.items() if n / n_bad >= 20 * good[b] / n_good and b not in goes_on}
     terms = [b for b in marks if not any(b[:n] in marks for n in range(SHORTEST, len(b)))]
-    return sorted(terms, key=lambda b: (-bad[b], b))[:TERMS]
+    return sorted(terms, key=lambda b: (-bad[b], b))[:most]
 
 
 def _unlike(texts: list[str]) -> np.ndarray:
@@ -184,11 +191,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[1:] + self.weights[0], -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", sample: int = SAMPLE, totals: dict[int, int] | None = None) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", sample: int = SAMPLE, totals: dict[int, int] | None = None, most_terms: int = TERMS) -> ToxicityModel:
     """Learn the lexicon and the weights from at most `sample` rows of either label (0 or 1).
 
     Each label's share in all rows is kept by weighting its sample. If labelled is itself a sample,
-    totals gives the number of rows of each label that it was taken from.
+    totals gives the number of rows of each label that it was taken from. The lexicon holds at most
+    most_terms terms; every worker compiles it, so its size decides how long that takes.
     """
     rows = labelled.where(F.col(label_column).isin(0, 1) & F.col(text_column).isNotNull())
     if totals is None:
@@ -201,8 +209,8 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
     unlike = _unlike(texts)
     texts, labels = [texts[i] for i in unlike], [labels[i] for i in unlike]
     # Half of the sample gives the terms, the other half the weights, so that these don't trust terms seen by chance.
-    terms = learn_terms(texts, labels)
-    early = learn_terms(texts[::2], labels[::2])
+    terms = learn_terms(texts, labels, most_terms)
+    early = learn_terms(texts[::2], labels[::2], most_terms)
     automaton = compile_lexicon(early)
     late = [t.lower() for t in texts[1::2]]
     x = np.concatenate([np.zeros((0, 5)), *(_matches(automaton, late[i : i + 200]) for i in range(0, len(late), 200))])

@@ -16,9 +16,10 @@ from clickflow.llm.language import UNKNOWN, _counts, fit_languages, identify_lan
 from clickflow.llm.packing import best_fit, evolve, pack_pieces, token_pieces
 from clickflow.llm.repeats import remove_repeats
 from clickflow.llm.samples import sample_of_each
-from clickflow.llm.similar_texts import similar_groups
+from clickflow.llm.similar_texts import first_of_groups, similar_groups
 from clickflow.llm.toxicity import compile_lexicon, fit_toxicity, score_toxicity
 from clickflow.llm.token_fields import count_field_tokens
+from clickflow.llm.token_ids import WordTokenizer
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, _row string, n_words string"
@@ -76,6 +77,11 @@ def test_similar_groups(documents, texts, frequent, bits, monkeypatch):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_columns_of_the_caller_stay(documents):
+    kept = first_of_groups(documents).collect()
+    assert {(r._row, r.n_words) for r in kept} == {("x", "y")}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeats(empty).count() == 0
@@ -129,6 +135,22 @@ def test_automaton_reads_misspellings():
     assert {w: _read(automaton, w) for w in words} == words
 
 
+def test_apostrophes_do_not_quote():
+    automaton = compile_lexicon(["trash"])
+    # Made-up insults: outside quotation marks, and inside them.
+    texts = ["you're trash and that's it", "'", "he said \"trash\" again", "it's", "'trash'", "trash"]
+    found = toxicity._matches(automaton, texts) > 0
+    assert found[:, 0].tolist() == [True, False, False, False, False, True]
+    assert found[:, 2].tolist() == [False, False, True, False, True, False]
+    assert (found == np.concatenate([toxicity._matches(automaton, [t]) > 0 for t in texts])).all()
+
+
+def test_a_lexicon_holds_as_many_terms_as_asked():
+    marks = ["abcdef", "ghijkl", "mnopqr"]
+    texts = [f"{mark} filler" for mark in marks * 5] + ["filler"] * 15
+    assert [len(toxicity.learn_terms(texts, [1] * 15 + [0] * 15, most)) for most in (1, 2, 9)] == [1, 2, 3]
+
+
 def test_toxic_texts_score_higher(spark):
     chance = random.Random(3)
     filler = lambda: " ".join("".join(chance.choices("abcdefg", k=6)) for _ in range(20))
@@ -178,6 +200,30 @@ def test_evolution_never_loses_a_piece():
     assert all(sum(lengths[i] for i in held) <= 100 for held in best) and len(best) <= len(first)
 
 
+def test_tokenizers_that_look_beyond_words_are_refused():
+    with pytest.raises(ValueError, match="white space"):
+        WordTokenizer(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
+
+
+@pytest.mark.parametrize("rule", ["start", "most"])
+def test_tokens_go_to_fields_by_the_rule(documents, texts, definition, rule):
+    low, high = F.least(F.lit(2), F.length("text")), F.least(F.lit(9), F.length("text"))
+    cuts = [("a", F.lit(0), low), ("b", low, high), ("c", high, F.length("text"))]
+    fields = F.array(*[F.struct(F.lit(name).alias("name"), start.alias("start"), end.alias("end")) for name, start, end in cuts])
+    got = {(r.doc_id, r.field): r.n_tokens for r in count_field_tokens(documents, definition, fields, rule).collect()}
+    tokenizer, expected = Tokenizer.from_str(definition), {}
+    for i, text in enumerate(texts):
+        if text is None:
+            continue
+        bounds = [0, min(2, len(text)), min(9, len(text)), len(text)]
+        expected |= {(i, name): 0 for name in "abc"}
+        for start, end in tokenizer.encode(text, add_special_tokens=False).offsets:
+            shares = [max(0, min(end, bounds[f + 1]) - max(start, bounds[f])) for f in range(3)]
+            chosen = shares.index(max(shares)) if rule == "most" else next(f for f in range(3) if shares[f])
+            expected[i, "abc"[chosen]] += 1
+    assert got == expected
+
+
 def test_fields_add_up_to_the_text(documents, texts, definition):
     cut = F.least(F.lit(7), F.length("text"))
     fields = F.array(F.struct(F.lit("a").alias("name"), F.lit(0).alias("start"), cut.alias("end")), F.struct(F.lit("b").alias("name"), cut.alias("start"), F.length("text").alias("end")))
