@@ -55,15 +55,15 @@ def read_topic_stream(spark: SparkSession, path: str, file_glob: str | None = No
                       topics: str | None = None) -> DataFrame:
     """A topic folder of envelope Parquet files as a stream, from the earliest file.
 
-    ``topics`` names the topics to read, separated by commas; by default all are read.
+    With ``file_glob``, only tables of that name in the folder are read, each one file or
+    a folder of files. ``topics`` names the topics to read, separated by commas; by default all are read.
 
     The file source plays the part of a topic subscription: each micro-batch
     takes files not yet seen, and the checkpoint records which were read.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    records = reader.parquet(path)
+    # A stream takes a single file only by a pattern, so the name is written as one.
+    records = reader.parquet(os.path.join(path, f"{{{file_glob}}}") if file_glob else path)
     return records if topics is None else records.where(F.col("topic").isin(topics.split(",")))
