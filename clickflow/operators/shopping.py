@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import run_folder
 from .captcha import THRESHOLD
 from .running import Measure, running_aggregates
 
@@ -41,6 +41,17 @@ def product_funnel(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         "product_id", "product_name", "viewers", "carted", "checked_out")
 
 
+def _saved(rows: DataFrame, name: str) -> DataFrame:
+    """Rows written to a new folder and read back, so that Spark knows their size.
+
+    For a checkpoint it keeps the estimate made before, which can take millions of
+    rows for a few and have joins send them whole through the driver.
+    """
+    folder = run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_by_pairs(visits: DataFrame) -> DataFrame:
     """Pairs of products (a, b), both ways round, with the number of browsers that viewed both."""
     other = visits.select("browser_hash", F.col("product_id").alias("b"))
@@ -70,27 +81,26 @@ def also_viewed_products(events: DataFrame, catalogue: DataFrame, top: int = 10,
     other browser links to a product, only the first ``top`` can be listed, so each
     group keeps its best ``top + 1`` candidates (one may be the product itself).
     """
-    checkpoint_root(events.sparkSession)
-    viewed = events.groupBy("browser_hash", "product_id").agg(
-        F.count_if("is_view").alias("views"), F.bool_or("is_verification").alias("verified")).checkpoint()
+    viewed = _saved(events.groupBy("browser_hash", "product_id").agg(
+        F.count_if("is_view").alias("views"), F.bool_or("is_verification").alias("verified")), "viewed-products")
     browsers = viewed.groupBy("browser_hash").agg(
         F.sum("views").alias("views"), F.bool_or("verified").alias("verified"),
         (F.count("product_id") > wide).alias("is_wide")).where(F.col("verified") | (F.col("views") < threshold))
     live = catalogue.select("product_id", "product_name")
-    visits = (viewed.where("views > 0").select("browser_hash", "product_id")
-              .join(live.select("product_id"), "product_id", "left_semi")
-              .join(browsers.select("browser_hash", "is_wide"), "browser_hash").checkpoint())
+    visits = _saved(viewed.where("views > 0").select("browser_hash", "product_id")
+                    .join(live.select("product_id"), "product_id", "left_semi")
+                    .join(browsers.select("browser_hash", "is_wide"), "browser_hash"), "visits")
     pairs = _shared_by_pairs(visits.where("not is_wide").drop("is_wide"))
 
     wide_visits = visits.where("is_wide").drop("is_wide")
-    groups = _groups_of_products(wide_visits).checkpoint()
+    groups = _saved(_groups_of_products(wide_visits), "product-groups")
     first = Window.partitionBy("group").orderBy("product_id")
     members = groups.withColumn("n", F.row_number().over(first)).where(F.col("n") <= top + 1).drop("n")
     one_each = groups.groupBy("group").agg(F.min("product_id").alias("product_id"))
     seen_by = one_each.join(wide_visits, "product_id").select("browser_hash", "group")
-    overlaps = (seen_by.withColumnRenamed("group", "group_a")
-                .join(seen_by.withColumnRenamed("group", "group_b"), "browser_hash")
-                .groupBy("group_a", "group_b").agg(F.count("*").alias("wide_shared")).checkpoint())
+    overlaps = _saved(seen_by.withColumnRenamed("group", "group_a")
+                      .join(seen_by.withColumnRenamed("group", "group_b"), "browser_hash")
+                      .groupBy("group_a", "group_b").agg(F.count("*").alias("wide_shared")), "group-overlaps")
     best = Window.partitionBy("group_a").orderBy(F.desc("wide_shared"), "b")
     candidates = (overlaps.join(members.select(F.col("group").alias("group_b"), F.col("product_id").alias("b")), "group_b")
                   .withColumn("n", F.row_number().over(best)).where(F.col("n") <= top + 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.plans import batch
 
@@ -38,3 +39,28 @@ def test_results_support_set_operations(spark, small_tables, name):
     result = getattr(batch, name)(spark, small_tables)
     copy = spark.createDataFrame(result.toPandas(), result.schema)
     assert result.exceptAll(copy).count() == 0
+
+
+def test_related_products_never_broadcast_what_browsers_viewed(spark, scratch):
+    """Far more rows than the limit for broadcasts must not be taken for a few."""
+    view = F.format_string('{"logger_name": "ViewProductEvent", "browserHash": "%s", "productId": %d}',
+                           F.md5((F.col("id") % 30000).cast("string")), F.col("id") % 70 + 1)
+    spark.range(60000).select(
+        F.lit(None).cast("binary").alias("key"), F.encode(view, "UTF-8").alias("value"), F.lit("logs").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"),
+        F.lit(0).alias("timestampType")).write.parquet(f"{scratch}/log_records.parquet")
+    spark.range(1, 71).select(
+        F.unhex(F.lpad(F.hex("id"), 16, "0")).alias("key"), F.encode(F.lit("mug"), "UTF-8").alias("value"),
+        F.lit("products").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType")
+    ).write.parquet(f"{scratch}/product_records.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        related = batch.also_viewed_products(spark, scratch)
+        plan = _plan(related)
+        # Browsers view products 40 apart, counted round from 70 to 1, so each has two neighbours.
+        assert related.count() == 140
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin [browser_hash" in plan and "BroadcastHashJoin [browser_hash" not in plan
