@@ -66,20 +66,23 @@ def ingest_decoded(records: DataFrame, decoded_table: str, rejected_table: str,
     next to the checkpoint.
     """
     positions = positions_table or f"{checkpoint.rstrip('/')}-positions"
-    spark = records.sparkSession
+    decoded, rejected = F.col("reason").isNull(), F.col("reason").isNotNull()
+    rows = decode.parse_records(records).select(
+        *decode.DECODED_COLUMNS, F.when(rejected, F.col("value")).alias("value"), "reason")
+    # Ids can be null, so they pass the check for repeats as text.
+    ids = ["event_id", "product_id"]
+    fresh = (distinct_stream(rows.withColumns({c: F.col(c).cast("string") for c in ids}))
+             .withColumns({c: F.col(c).cast("bigint") for c in ids}))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.persist()
-        parsed = decode.parse_records(fresh).persist()
-        write_batch(parsed.where(F.col("reason").isNull()).select(*decode.DECODED_COLUMNS),
-                    decoded_table, batch_id)
-        write_batch(parsed.where(F.col("reason").isNotNull())
+        parsed = batch.persist()
+        write_batch(parsed.where(decoded).select(*decode.DECODED_COLUMNS), decoded_table, batch_id)
+        write_batch(parsed.where(rejected)
                     .select("topic", "partition", "offset", "ts", "value", "reason"),
                     rejected_table, batch_id)
-        commit_positions(fresh, positions, batch_id)
+        commit_positions(parsed, positions, batch_id)
         parsed.unpersist()
-        fresh.unpersist()
-    return run_stream(distinct_stream(records).writeStream.foreachBatch(write), checkpoint, **trigger)
+    return run_stream(fresh.writeStream.foreachBatch(write), checkpoint, **trigger)
 
 
 def _audit_rows(batch: DataFrame) -> DataFrame:
