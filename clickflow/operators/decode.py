stream_captcha_alerts_lookup: pass on only the fields of views and verifications

Symptom: The job moved the whole JSON text of every record through the check for repeats, cached it there, and cached the decoded rows once more.
Evidence: On 1.3 million records it shuffled 157 MB, of which 131 MB were raw records, made 18 scans of cached rows and took 725 CPU seconds a GB. The largest executor took 2209 MB.
Fix: Decode where the log is read. Views and verifications go on with their browser and time, all other records with their position and time alone, which the table of positions needs. One cache of these rows serves all tables of a batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1052 -> 897 s, shuffle 1.55 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 1.30 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 143 -> 77 MB; at 6 GB of input CPU 3875 -> 3545 s, shuffle 9.30 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 33.30 -> 7.76 GB, longest task 38 -> 58 s, peak JVM execution memory of a task 436 -> 239 MB; with hot keys, at 1 GB of input CPU 1052 -> 1205 s, shuffle 1.55 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 1.30 GB, longest task 17 -> 35 s, peak JVM execution memory of a task 143 -> 77 MB.

@@ -55,14 +55,22 @@ def parse_records(records: DataFrame, more_fields: tuple[str, ...] = ()) -> Data
         "event_id", "logger_name", "product_id", "browser_hash")
 
 
-def decoded_rows(records: DataFrame, where: Column | None = None) -> DataFrame:
-    """Decoded rows (with repeats) with view and verification flags, optionally filtered."""
-    rows = parse_records(records).where(F.col("reason").isNull()).select(
-        *DECODED_COLUMNS,
-        F.col("logger_name").contains(VIEW_MARKER).alias("is_view"),
-        F.col("logger_name").contains(VERIFICATION_MARKER).alias("is_verification"),
-    )
-    return rows.where(where) if where is not None else rows
+def decoded_rows(records: DataFrame, where: Column | None = None, keep_positions: bool = False) -> DataFrame:
+    """Decoded rows (with repeats) with view and verification flags, optionally filtered.
+
+    With ``keep_positions``, every other record stays too, but only its position and time
+    are filled, for jobs that also note how far they have read.
+    """
+    rows = parse_records(records).withColumns({
+        "is_view": F.col("logger_name").contains(VIEW_MARKER),
+        "is_verification": F.col("logger_name").contains(VERIFICATION_MARKER)})
+    decodes = F.col("reason").isNull()
+    wanted = decodes if where is None else decodes & where
+    columns = [*DECODED_COLUMNS, "is_view", "is_verification"]
+    if keep_positions:
+        return rows.select(*[F.col(c) if c in (*RECORD_KEY, "ts") else F.when(wanted, F.col(c)).alias(c)
+                             for c in columns])
+    return rows.where(wanted).select(*columns)
 
 
 def decode_log_records(records: DataFrame) -> DataFrame:

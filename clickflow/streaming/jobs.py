@@ -132,9 +132,12 @@ def committed_positions(spark, positions_table: str) -> DataFrame:
             .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")))
 
 
-def decoded_stream(records: DataFrame, where: Column, *columns: str) -> DataFrame:
-    """Some columns of a stream's decoded rows, one row per record."""
-    return distinct_stream(decode.decoded_rows(records, where).select(*RECORD_KEY, *columns))
+def decoded_stream(records: DataFrame, where: Column, *columns: str, keep_positions: bool = False) -> DataFrame:
+    """Some columns of a stream's decoded rows, one row per record.
+
+    With ``keep_positions``, all other records stay as well, with their positions alone.
+    """
+    return distinct_stream(decode.decoded_rows(records, where, keep_positions).select(*RECORD_KEY, *columns))
 
 
 def product_view_counts(records: DataFrame, counts_table: str, checkpoint: str, **trigger):
