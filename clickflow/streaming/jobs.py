stream_captcha_topic: pass on only the verifications and the positions read

Symptom: The job moved and cached the whole JSON text of every record, though it publishes only verifications, about 2 in 100 records.
Evidence: On 1.3 million records it shuffled 131 MB, took 679 CPU seconds a GB and 2146 MB of the largest executor. Its longest task took 5 s where the median was 2.2 s, as parsing followed the ranges of offsets.
Fix: Decode where the log is read. Verifications go on with their browser and time, all other records with their position and time alone, which the table of positions needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1028 -> 850 s, shuffle 1.27 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 0.72 GB, longest task 24 -> 33 s, peak JVM execution memory of a task 143 -> 42 MB; at 6 GB of input CPU 3744 -> 2910 s, shuffle 7.58 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 25.53 -> 4.34 GB, longest task 43 -> 59 s, peak JVM execution memory of a task 436 -> 101 MB; with hot keys, at 1 GB of input CPU 769 -> 828 s, shuffle 1.27 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 0.72 GB, longest task 17 -> 35 s, peak JVM execution memory of a task 143 -> 42 MB.

@@ -273,15 +273,15 @@ def captcha_topic(records: DataFrame, topic_folder: str, checkpoint: str,
                   positions_table: str | None = None, **trigger):
     """Publish each verification to the captcha topic folder, exactly once."""
     positions = positions_table or f"{checkpoint.rstrip('/')}-positions"
-    spark = records.sparkSession
+    # Records without a browser are not published, but their positions count.
+    verifications = decoded_stream(records, F.col("is_verification"), "ts", "browser_hash", keep_positions=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.persist()
-        verifications = decode.decoded_rows(fresh, F.col("is_verification"))
-        write_batch(captcha.captcha_topic_records(verifications), topic_folder, batch_id)
+        write_batch(captcha.captcha_topic_records(fresh), topic_folder, batch_id)
         commit_positions(fresh, positions, batch_id)
         fresh.unpersist()
-    return run_stream(distinct_stream(records).writeStream.foreachBatch(write), checkpoint, **trigger)
+    return run_stream(verifications.writeStream.foreachBatch(write), checkpoint, **trigger)
 
 
 __all__ = [
